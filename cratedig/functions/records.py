@@ -86,34 +86,28 @@ def bool_field(rec: Column, key: str) -> Column:
 
 
 def json_text(rec: Column, key: str) -> Column:
-    """The value rendered as text: strings as themselves, other values as JSON."""
-    t = field_type(rec, key)
-    return F.when(t == "STRING", F.try_variant_get(rec, _path(key), "string")).when(
-        t.isNotNull() & (t != "VOID"), F.to_json(field(rec, key))
-    )
+    """The value rendered as text: strings as themselves, other values as
+    their JSON text; NULL when absent or JSON null."""
+    return F.try_variant_get(rec, _path(key), "string")
 
 
-def is_falsy(rec: Column, key: str) -> Column:
-    """Absent, null, '', 0, false, [] or {}: the values a loose reader treats as missing."""
-    t = field_type(rec, key)
-    v = field(rec, key)
+def loose_text(rec: Column, key: str) -> Column:
+    """Text of a field read loosely: absent, null, '', 0, false, [] and {} give
+    NULL; strings stay; other values become their JSON text.
+
+    One cast of the field to string covers every case; only values whose text
+    looks falsy ('false', '0', '[]', ...) also need the type, to keep the
+    strings "false" and "0".
+    """
+    s = F.try_variant_get(rec, _path(key), "string")
+    looks_falsy = s.rlike(r"^(?:false|-?0(?:\.0+)?(?:E-?0+)?|\[\]|\{\})$")
     return (
-        t.isNull()
-        | (t == "VOID")
-        | ((t == "STRING") & (F.try_variant_get(v, "$", "string") == ""))
-        | ((t == "BOOLEAN") & ~F.try_variant_get(v, "$", "boolean"))
-        | (is_number_type(t) & (F.try_variant_get(v, "$", "double") == 0))
-        | (t.startswith("ARRAY") & (F.to_json(v) == "[]"))
-        | (t.startswith("OBJECT") & (F.to_json(v) == "{}"))
+        F.when(s.isNull() | (s == ""), F.lit(None).cast("string"))
+        .when(looks_falsy & (field_type(rec, key) != "STRING"), F.lit(None).cast("string"))
+        .otherwise(s)
     )
 
 
-def loose_text(rec: Column, key: str) -> Column:
-    """Text of a field read loosely: missing values give NULL, strings stay,
-    other values become their JSON text."""
-    return F.when(~is_falsy(rec, key), json_text(rec, key))
-
-
 def first_loose_text(rec: Column, *keys: str) -> Column:
     """The first of the fields that is not missing, as loose text."""
     return F.coalesce(*[loose_text(rec, k) for k in keys])

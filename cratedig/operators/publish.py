@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratedig.functions.text import partition_slug
-from cratedig.operators.contracts import record_is_valid
+from cratedig.operators.contracts import validate_records
 from cratedig.operators.monitoring import content_checksums
 from cratedig.sources.sinks import write_jsonl
 from cratedig.sources.snapshot_lines import parse_lines
@@ -28,8 +28,13 @@ def file_validity(lines: DataFrame) -> DataFrame:
     """Per file: number of invalid non-blank lines (bad JSON or a contract
     violation)."""
     parsed = parse_lines(lines).filter(F.col("status") != "blank")
-    invalid = (F.col("status") == "bad") | ~record_is_valid(F.col("rec"))
-    return parsed.groupBy("file").agg(F.count_if(invalid).alias("invalid_lines"))
+    bad = parsed.filter(F.col("status") == "bad").select("file", "line_no")
+    violating = validate_records(parsed.filter(F.col("status") == "ok")).select("file", "line_no")
+    invalid = bad.union(violating).distinct().groupBy("file").agg(F.count(F.lit(1)).alias("invalid_lines"))
+    files = parsed.select("file").union(lines.select("file")).distinct()
+    return files.join(invalid, "file", "left").select(
+        "file", F.coalesce("invalid_lines", F.lit(0)).alias("invalid_lines")
+    )
 
 
 def promotion_manifest(corpus_lines: DataFrame, day: Column | str) -> DataFrame:

@@ -212,3 +212,95 @@ def collect_catalog_snapshot(
     if out and snapshot:
         append_snapshot(tagged, out, snapshot)
     return tagged
+
+
+# Reference SQL (DuckDB, over views named after the landed tables) for the
+# jobs whose result plain SQL states directly; the tests compare them.
+
+READ_SEED_NAMES_SQL = r"""
+SELECT seed_file, line_no, seed
+FROM (SELECT seed_file, line_no, regexp_replace(line, '^\s+|\s+$', '', 'g') AS seed FROM seeds)
+WHERE seed <> '' AND NOT starts_with(seed, '#')
+"""
+
+SLICE_SEEDS_SQL = r"""
+SELECT row_number() OVER (ORDER BY seed_file, line_no) - 1 AS position, seed_file, line_no, seed
+FROM (SELECT seed_file, line_no, regexp_replace(line, '^\s+|\s+$', '', 'g') AS seed FROM seeds)
+WHERE seed <> '' AND NOT starts_with(seed, '#')
+"""
+
+FLATTEN_TRACKS_SQL = """
+SELECT id AS track_id, name AS track_name, album.id AS album_id, duration_ms, explicit,
+       track_number, disc_number, popularity, preview_url, external_ids.isrc AS isrc,
+       list_contains(coalesce(available_markets, []::VARCHAR[]), 'BR') AS available_in_home,
+       len(coalesce(available_markets, []::VARCHAR[])) AS n_markets,
+       coalesce(available_markets, []::VARCHAR[])[1] AS first_market,
+       external_urls.web AS track_url
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, popularity DESC NULLS LAST) AS rn
+      FROM tracks)
+WHERE rn = 1
+"""
+
+ALBUMS_IN_YEAR_WINDOW_SQL = """
+WITH kept AS (
+  SELECT artist_id, id AS album_id, album_group, name AS album_name, album_type, release_date,
+         TRY_CAST(split_part(release_date, '-', 1) AS BIGINT) AS release_year
+  FROM albums
+  WHERE album_group IN ('album', 'single', 'compilation')
+    AND TRY_CAST(split_part(release_date, '-', 1) AS BIGINT) BETWEEN 2005 AND 2025
+)
+SELECT artist_id, album_id, album_group, album_name, album_type, release_date, release_year
+FROM (SELECT *, row_number() OVER (PARTITION BY artist_id, album_id
+        ORDER BY album_group NULLS FIRST, album_name NULLS FIRST, album_type NULLS FIRST,
+                 release_date NULLS FIRST) AS rn FROM kept)
+WHERE rn = 1
+"""
+
+FIRST_ALBUM_LISTING_SQL = """
+SELECT artist_id, album_id, album_group, album_name, fetched_at
+FROM (SELECT artist_id, id AS album_id, album_group, name AS album_name, fetched_at,
+             row_number() OVER (PARTITION BY artist_id, id
+               ORDER BY fetched_at NULLS FIRST, album_group NULLS FIRST, name NULLS FIRST) AS rn
+      FROM albums)
+WHERE rn = 1
+"""
+
+ENRICH_ALBUM_TRACKS_SQL = """
+WITH rows AS (SELECT album_id, id AS track_id, min(name) AS track_name FROM album_tracks GROUP BY 1, 2),
+latest AS (
+  SELECT id, external_ids.isrc AS track_isrc, popularity AS track_popularity
+  FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, popularity DESC NULLS LAST) AS rn
+        FROM tracks)
+  WHERE rn = 1)
+SELECT r.album_id, r.track_id, r.track_name, l.track_isrc, l.track_popularity
+FROM rows r LEFT JOIN latest l ON r.track_id = l.id
+"""
+
+RELEASE_POPULARITY_STATS_SQL = """
+WITH rows AS (SELECT album_id, id AS track_id FROM album_tracks GROUP BY 1, 2),
+latest AS (
+  SELECT id, popularity AS track_popularity
+  FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, popularity DESC NULLS LAST) AS rn
+        FROM tracks)
+  WHERE rn = 1),
+enriched AS (SELECT r.album_id, l.track_popularity FROM rows r LEFT JOIN latest l ON r.track_id = l.id)
+SELECT album_id, count(*) AS n_tracks, count(track_popularity) AS n_rated,
+       avg(track_popularity) AS mean_popularity, median(track_popularity)::DOUBLE AS median_popularity
+FROM enriched GROUP BY album_id
+"""
+
+TOP_SEARCH_HIT_SQL = r"""
+WITH seeds_d AS (
+  SELECT DISTINCT seed
+  FROM (SELECT regexp_replace(line, '^\s+|\s+$', '', 'g') AS seed FROM seeds)
+  WHERE seed <> '' AND NOT starts_with(seed, '#')),
+first_hit AS (
+  SELECT artist_query, id, name, popularity, followers.total AS followers,
+         array_to_string(genres, ', ') AS genres
+  FROM (SELECT *, row_number() OVER (PARTITION BY artist_query ORDER BY hit_rank, id) AS rn FROM search_hits)
+  WHERE rn = 1)
+SELECT s.seed, h.id IS NOT NULL AS found,
+       CASE WHEN h.id IS NULL THEN 'artist_not_found' END AS warning,
+       h.id AS artist_id, h.name AS artist_name, h.popularity, h.followers, h.genres
+FROM seeds_d s LEFT JOIN first_hit h ON h.artist_query = s.seed
+"""

@@ -194,3 +194,11 @@ def curate_corpus(
         write_jsonl(result, f"{out}/strict")
         C.sanitized_sample(strict, sample_n).select("record").write.mode("overwrite").text(f"{out}/sample")
     return result
+
+
+# Reference SQL (DuckDB, over views named after the landed tables).
+
+LATEST_SNAPSHOT_LINES_SQL = """
+SELECT file, line_no, snapshot FROM corpus_lines
+WHERE snapshot = (SELECT max(snapshot) FROM corpus_lines)
+"""

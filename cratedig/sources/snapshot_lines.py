@@ -11,9 +11,8 @@ fields without re-parsing text:
 * ``ok``: one JSON object. NaN and Infinity are read as numbers and a
   repeated key keeps its last value.
 
-Spark's JSON-to-VARIANT parser stops after the first complete value, so a
-line is only accepted when it also parses inside ``[ ... ]`` and as the value
-of ``{"v": ... }``: trailing text makes one of the two wrappers invalid.
+How a line is checked for being exactly one value is described in
+`parse_lines`.
 """
 
 from __future__ import annotations
@@ -24,26 +23,67 @@ from pyspark.sql import functions as F
 from cratedig.session import ensure_json_semantics
 
 _PARSE_OPTIONS = {"allowSingleQuotes": "false"}
+# A JSON string holding one NUL character. A line can only spell it with the
+# escape below, so lines without that text cannot forge it.
+_SENTINEL_JSON = '"\\u0000"'
+_SENTINEL_TEXT = "\\u0000"
 
 
-def line_status_and_record(line: Column) -> tuple[Column, Column]:
-    """(status, record) expressions for a raw line."""
-    blank = line.isNull() | line.rlike(r"(?U)^\s*$")
-    in_array = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "variant", _PARSE_OPTIONS)
-    in_object = F.from_json(F.concat(F.lit('{"v":'), line, F.lit("}")), "variant", _PARSE_OPTIONS)
-    value = F.try_variant_get(in_object, "$.v", "variant")
-    is_object = F.schema_of_variant(value).startswith("OBJECT")
-    ok = in_array.isNotNull() & F.coalesce(is_object, F.lit(False))
-    status = F.when(blank, "blank").when(ok, "ok").otherwise("bad")
-    record = F.when(~blank & ok, value)
-    return status, record
+def spread(df: DataFrame) -> DataFrame:
+    """Give a narrow input at least one partition per core before CPU-heavy
+    work. A few large files (or one row group) scan as a handful of tasks;
+    a many-file input on a cluster already has enough and is left as is."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def _parse(text: Column) -> Column:
+    return F.from_json(text, "variant", _PARSE_OPTIONS)
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add `status` and `rec` (the parsed object, NULL unless status is ok)."""
+    """Add `status` and `rec` (the parsed object, NULL unless status is ok).
+
+    Spark's JSON-to-VARIANT parser stops after the first complete value and
+    ignores what follows. A line L is therefore parsed as the array
+    ``[L,"\u0000"]``: it is exactly one JSON value only when the array has
+    two elements and the second is that sentinel, and it is an object when L
+    starts with ``{``. A line that itself contains the escape ``\u0000``
+    could forge the sentinel, so such lines are checked by parsing both
+    ``[L]`` and ``{"v":L}`` instead (trailing text breaks one of the two).
+
+    Both steps run as one-row generators: the optimizer cannot inline a
+    generator's output into later expressions, so each line is parsed once
+    however many fields are read from it afterwards.
+    """
     ensure_json_semantics(lines.sparkSession)
-    status, record = line_status_and_record(F.col(line_col))
-    return lines.withColumn("status", status).withColumn("rec", record)
+    lines = spread(lines)
+    line = F.col(line_col)
+    blank = line.isNull() | line.rlike(r"(?U)^\s*$")
+    with_sentinel = _parse(F.concat(F.lit("["), line, F.lit("," + _SENTINEL_JSON + "]")))
+    stage = lines.select(
+        "*", F.inline(F.array(F.struct(blank.alias("_blank"), with_sentinel.alias("_arr"))))
+    )
+    arr = F.col("_arr")
+    starts_object = line.rlike(r"^[ \t\r\n]*\{")
+    fast_ok = (
+        arr.isNotNull()
+        & (F.try_variant_get(arr, "$[1]", "string") == "\u0000")
+        & F.try_variant_get(arr, "$[2]", "variant").isNull()
+    )
+    in_array = _parse(F.concat(F.lit("["), line, F.lit("]")))
+    in_object = _parse(F.concat(F.lit('{"v":'), line, F.lit("}")))
+    slow_ok = in_array.isNotNull() & in_object.isNotNull()
+    forgeable = line.contains(_SENTINEL_TEXT)
+    ok = ~F.col("_blank") & starts_object & F.when(forgeable, slow_ok).otherwise(fast_ok)
+    status = F.when(F.col("_blank"), "blank").when(ok, "ok").otherwise("bad")
+    value = F.when(forgeable, F.try_variant_get(in_array, "$[0]", "variant")).otherwise(
+        F.try_variant_get(arr, "$[0]", "variant")
+    )
+    once = F.array(F.struct(status.alias("status"), F.when(status == "ok", value).alias("rec")))
+    return stage.select(*[F.col(c) for c in lines.columns], F.inline(once))
 
 
 def parsed_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
