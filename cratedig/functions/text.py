@@ -82,15 +82,19 @@ def fold_accents(col: Column, form: str = "NFD") -> Column:
     """Decompose (NFD, or NFKD for compatibility forms) and drop the marks.
 
     NFD drops category Mn; NFKD drops characters with a combining class.
+    One-to-one foldings are a single `translate`. The few characters that
+    expand to several (ligatures, fractions, roman numerals) are looked up
+    per character in a small literal map, only in strings that hold one.
     """
     src, dst, multi, marks = _fold_tables(form)
     out = F.translate(col, src, dst)
     if multi:
-        chain = out
-        for ch, rep in multi:
-            chain = F.replace(chain, F.lit(ch), F.lit(rep))
+        expansions = F.create_map(*[F.lit(x) for pair in multi for x in pair])
         pattern = "[" + "".join(ch for ch, _ in multi) + "]"
-        out = F.when(out.rlike(pattern), chain).otherwise(out)
+        expanded = F.array_join(
+            F.transform(F.split(out, ""), lambda c: F.coalesce(F.element_at(expansions, c), c)), ""
+        )
+        out = F.when(out.rlike(pattern), expanded).otherwise(out)
     return F.regexp_replace(out, marks, "")
 
 

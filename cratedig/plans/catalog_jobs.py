@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cratedig.functions.text import normalize_title, strip_edition
 from cratedig.operators import catalog as C
 from cratedig.operators import releases as RL
+from cratedig.session import stage
 from cratedig.sources.sinks import append_snapshot, write_csv, write_csv_jsonl
 from cratedig.sources.tables import read_table
 
@@ -155,6 +156,7 @@ def curate_discography(
     rows = C.expand_discography(resolved, albums, album_tracks, start, end, market, C.run_stamp(albums, ingestion_ts))
     enriched = C.enrich_album_tracks(album_tracks, _t(spark, root, "tracks"))
     rows = rows.join(enriched.select("album_id", "track_id", "track_isrc", "track_popularity"), ["album_id", "track_id"], "left")
+    rows = stage(rows)
     stats = RL.release_popularity_stats(rows.select("album_id", "track_popularity"))
     listed = rows.select(
         "artist_id",

@@ -52,8 +52,7 @@ def dedup_per_file(spark: SparkSession, root: str) -> DataFrame:
 
 def dedup_report(spark: SparkSession, root: str) -> DataFrame:
     """Total, kept, dropped and percent dropped per file and overall."""
-    keyed = D.keyed_lines(_lines(spark, root))
-    return D.dedup_report(keyed, D.dedup_global(keyed))
+    return D.dedup_report(D.keyed_lines(_lines(spark, root)))
 
 
 def new_records_vs_history(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
@@ -160,21 +159,30 @@ def term_break_detection(spark: SparkSession, root: str, min_years: int = 3) ->
 
 
 def _accepted_unique(spark: SparkSession, root: str, min_score: int) -> DataFrame:
-    """Deduplicated, accepted records: the global dedup keeps one line per
-    record key, then scoring keeps the Brazilian ones."""
-    lines = _lines(spark, root)
-    keyed = D.keyed_lines(lines)
-    kept = D.dedup_global(keyed).filter(F.col("record_key").isNotNull())
-    recs = keyed.join(kept.select("file", "line_no"), ["file", "line_no"], "left_semi")
-    return C.with_signals(recs, _seeds(spark, root), min_score).filter(F.col("accept_in_brcorpus") == 1)
+    """Deduplicated, accepted records in one pass over the lines.
+
+    Signals, release year and the strict flag are computed on every parsed
+    line and carried through the first-line-per-key aggregation, so the
+    lines are parsed once and never joined back to themselves.
+    """
+    keyed = D.keyed_lines(_lines(spark, root)).filter(F.col("status") == "ok")
+    rec = F.col("rec")
+    scored = C.with_signals(keyed, _seeds(spark, root), min_score).select(
+        "file", "line_no", "record_key", "line", "country_score", "isrc_score", "pt_hint", "seed_match",
+        "accept_in_brcorpus",
+        release_year_prefix(R.str_field(rec, "album_release_date")).alias("release_year"),
+        C.is_strict_portuguese(rec).alias("strict"),
+    )
+    payload = [c for c in scored.columns if c != "record_key"]
+    first = scored.groupBy("record_key").agg(F.min(F.struct(*payload)).alias("f"))
+    return first.select("record_key", "f.*").filter(F.col("accept_in_brcorpus") == 1)
 
 
 def corpus_tracks_by_release_year(spark: SparkSession, root: str, min_score: int = 2) -> DataFrame:
     """Deduplicated, accepted corpus records per release year (first four
     characters of album_release_date, else -1)."""
     acc = _accepted_unique(spark, root, min_score)
-    year = release_year_prefix(R.str_field(F.col("rec"), "album_release_date"))
-    return acc.groupBy(year.alias("release_year")).agg(F.count(F.lit(1)).alias("n_records"))
+    return acc.groupBy("release_year").agg(F.count(F.lit(1)).alias("n_records"))
 
 
 def curate_corpus(
@@ -184,7 +192,7 @@ def curate_corpus(
     score, keep the strict Portuguese subset. With `out`, the accepted corpus,
     the strict subset and a sanitized sample are written under it."""
     acc = _accepted_unique(spark, root, min_score)
-    strict = acc.filter(C.is_strict_portuguese(F.col("rec")))
+    strict = acc.filter(F.col("strict"))
     result = strict.select(
         "file", "line_no", "record_key", "country_score", "isrc_score", "pt_hint", "seed_match",
         "accept_in_brcorpus", "line",
@@ -192,7 +200,8 @@ def curate_corpus(
     if out:
         write_jsonl(acc.select("file", "line_no", "record_key", "line"), f"{out}/accepted")
         write_jsonl(result, f"{out}/strict")
-        C.sanitized_sample(strict, sample_n).select("record").write.mode("overwrite").text(f"{out}/sample")
+        sample_source = parse_lines(result.select("file", "line_no", "line"))
+        C.sanitized_sample(sample_source, sample_n).select("record").write.mode("overwrite").text(f"{out}/sample")
     return result
 
 

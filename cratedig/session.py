@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings the jobs assume. Shuffle partitions are left to the caller:
 # on a cluster they should be sized so one partition fits an executor core.
@@ -55,3 +56,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint root, unique to this run."""
     return f"{checkpoint_root(spark)}/cratedig-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df: DataFrame) -> DataFrame:
+    """Materialize an intermediate result that several branches of a plan
+    read, so it is computed once: a reliable checkpoint in the shared
+    checkpoint folder when one is configured (lineage is cut, and a lost
+    executor does not recompute it), else a memory-and-disk cache."""
+    spark = df.sparkSession
+    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -191,3 +191,38 @@ def test_resolve_scores(spark, root):
         if r.artist_id:
             a, b = brute.name_norm(r.seed), brute.name_norm(r.artist_name)
             assert r.score == pytest.approx(200.0 * brute.lcs(a, b) / (len(a) + len(b)) if a or b else 0.0)
+
+
+def test_dedup_report_matches_rules(spark, root, lines):
+    kept = Counter(f for f, _, _ in brute.dedup(lines))
+    total = Counter(f for f, _, line in lines if brute.parse(line)[0] != "blank")
+    got = {r.file: (r.total, r.kept) for r in corpus_jobs.dedup_report(spark, root).collect() if r.file is not None}
+    assert got == {f: (total[f], kept[f]) for f in total}
+
+
+def test_new_records_day_by_day_equals_global_dedup(spark, root):
+    import pyarrow.parquet as pq_
+
+    table = pq_.read_table(f"{root}/corpus_lines.parquet", columns=["file", "line_no", "snapshot", "line"]).to_pylist()
+    days = sorted({r["snapshot"] for r in table})
+    collected = set()
+    for d in days[-3:]:
+        collected |= {(r.file, r.line_no, r.record_key)
+                      for r in corpus_jobs.new_records_vs_history(spark, root, d).collect()}
+    rows = [(r["file"], r["line_no"], r["line"]) for r in table]
+    earlier_keys = {k for f, n, k in brute.dedup([x for x, r in zip(rows, table) if r["snapshot"] < days[-3]])
+                    if k is not None}
+    want = set()
+    seen = set(earlier_keys)
+    for d in days[-3:]:
+        day_rows = sorted(((r["file"], r["line_no"], r["line"]) for r in table if r["snapshot"] == d),
+                          key=lambda x: (x[0].encode("utf-8"), x[1]))
+        for f, n, line in day_rows:
+            status, obj = brute.parse(line)
+            if status != "ok":
+                continue
+            k = brute.record_key(obj)
+            if k not in seen:
+                seen.add(k)
+                want.add((f, n, k))
+    assert collected == want
