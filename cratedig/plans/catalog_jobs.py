@@ -216,7 +216,7 @@ def collect_catalog_snapshot(
     return tagged
 
 
-# Reference SQL (DuckDB, over views named after the landed tables) for the
+# SQL of the expected result (DuckDB, over views named after the landed tables) for the
 # jobs whose result plain SQL states directly; the tests compare them.
 
 READ_SEED_NAMES_SQL = r"""

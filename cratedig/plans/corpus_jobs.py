@@ -205,7 +205,7 @@ def curate_corpus(
     return result
 
 
-# Reference SQL (DuckDB, over views named after the landed tables).
+# SQL of the expected result (DuckDB, over views named after the landed tables).
 
 LATEST_SNAPSHOT_LINES_SQL = """
 SELECT file, line_no, snapshot FROM corpus_lines
