@@ -28,7 +28,11 @@ def test_no_cartesian_or_row_udf(spark, sf001, name, job):
 
 
 def test_pruned_scan(spark, sf001):
-    plan = _plan(catalog_jobs.albums_in_year_window(spark, sf001))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        plan = _plan(catalog_jobs.albums_in_year_window(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "PushedFilters: [IsNotNull(album_group), In(album_group" in plan or "PushedFilters" in plan
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "ReadSchema: struct<artist_id:string,album_group:string,id:string,name:string,album_type:string,release_date:string>" in scan
