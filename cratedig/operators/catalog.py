@@ -396,4 +396,91 @@ def build_track_catalog(
     )
 
 
+AUDIO_FEATURES = (
+    "danceability", "energy", "tempo", "key", "mode", "loudness", "time_signature",
+    "acousticness", "instrumentalness", "liveness", "speechiness", "valence",
+)
+ALL_GROUPS = ("album", "single", "appears_on", "compilation")
+
+
+def build_feature_catalog(
+    artist_ids: DataFrame,
+    albums: DataFrame,
+    album_tracks: DataFrame,
+    tracks: DataFrame,
+    audio_features: DataFrame,
+    market: str | None = "BR",
+    groups=ALL_GROUPS,
+) -> DataFrame:
+    """Every track of every release listed under the given artists (all four
+    groups, sold in `market` when one is given), with album details and the
+    album's first credited artist from the album's latest fetch, track details
+    from the track's latest fetch and its 12 audio features as one struct.
+    Missing details or features stay NULL; one row per (listed_artist_id,
+    album_id, track_id)."""
+    wanted = artist_ids.select(F.col("artist_id").alias("listed_artist_id")).distinct()
+    cond = F.col("album_group").isin(*groups)
+    if market is not None:
+        cond = cond & F.array_contains(F.coalesce("available_markets", F.array()), market)
+    listed = albums.filter(cond).select(
+        F.col("artist_id").alias("listed_artist_id"), F.col("id").alias("album_id")
+    ).distinct()
+    details = album_details(albums).select(
+        "album_id",
+        F.get(F.col("artists"), 0)["id"].alias("artist_id"),
+        F.get(F.col("artists"), 0)["name"].alias("artist_name"),
+        F.col("name").alias("album_name"),
+        F.col("external_ids.upc").alias("album_upc"),
+        F.col("label").alias("album_label"),
+        "album_type",
+        F.col("release_date").alias("album_release_date"),
+        F.col("release_date_precision").alias("album_release_date_precision"),
+    )
+    listed_tracks = album_tracks.groupBy("album_id", F.col("id").alias("track_id")).agg(
+        F.min(F.struct("disc_number", "track_number", "name")).alias("t")
+    )
+    fetched = latest_tracks(tracks).select(
+        F.col("id").alias("track_id"),
+        F.struct(
+            "duration_ms",
+            "explicit",
+            F.col("external_ids.isrc").alias("isrc"),
+            "popularity",
+            F.col("external_urls.web").alias("url"),
+        ).alias("m"),
+    )
+    features = audio_features.groupBy(F.col("id").alias("track_id")).agg(
+        F.min(F.struct(*AUDIO_FEATURES)).alias("audio_features")
+    )
+    rows = (
+        wanted.join(listed, "listed_artist_id")
+        .join(details, "album_id", "left")
+        .join(listed_tracks, "album_id")
+        .join(fetched, "track_id", "left")
+        .join(features, "track_id", "left")
+    )
+    return rows.select(
+        "listed_artist_id",
+        "artist_id",
+        "artist_name",
+        "album_id",
+        "album_name",
+        "album_upc",
+        "album_label",
+        "album_type",
+        "album_release_date",
+        "album_release_date_precision",
+        "track_id",
+        F.col("t.name").alias("track_name"),
+        "t.disc_number",
+        "t.track_number",
+        "m.duration_ms",
+        "m.explicit",
+        "m.isrc",
+        F.col("m.popularity").alias("track_popularity"),
+        F.col("m.url").alias("track_url"),
+        "audio_features",
+        F.lit(market).cast("string").alias("market"),
+    )
+
 cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_"]))

@@ -87,6 +87,19 @@ def build_track_catalog(spark: SparkSession, root: str, home: str = "BR") -> Dat
     return C.build_track_catalog(hits, _t(spark, root, "albums"), _t(spark, root, "album_tracks"), _t(spark, root, "tracks"), home)
 
 
+def build_feature_catalog(spark: SparkSession, root: str, market: str | None = "BR") -> DataFrame:
+    """Found seed artists' full release catalog with album and track details
+    and audio features per track."""
+    hits = C.top_search_hit(_t(spark, root, "seeds"), _t(spark, root, "search_hits"))
+    return C.build_feature_catalog(
+        hits.filter(F.col("found")),
+        _t(spark, root, "albums"),
+        _t(spark, root, "album_tracks"),
+        _t(spark, root, "tracks"),
+        _t(spark, root, "audio_features"),
+        market,
+    )
+
 def enrich_album_tracks(spark: SparkSession, root: str) -> DataFrame:
     """Album-track rows with ISRC and popularity of fetched tracks."""
     return C.enrich_album_tracks(_t(spark, root, "album_tracks"), _t(spark, root, "tracks"))
@@ -306,3 +319,55 @@ SELECT s.seed, h.id IS NOT NULL AS found,
        h.id AS artist_id, h.name AS artist_name, h.popularity, h.followers, h.genres
 FROM seeds_d s LEFT JOIN first_hit h ON h.artist_query = s.seed
 """
+
+BUILD_FEATURE_CATALOG_SQL = r"""
+WITH found AS (
+  SELECT DISTINCT h.id AS listed_artist_id
+  FROM (SELECT DISTINCT regexp_replace(line, '^\s+|\s+$', '', 'g') AS seed FROM seeds) s
+  JOIN search_hits h ON h.artist_query = s.seed
+  WHERE s.seed <> '' AND NOT starts_with(s.seed, '#')
+  QUALIFY row_number() OVER (PARTITION BY s.seed ORDER BY h.hit_rank, h.id) = 1),
+listed AS (
+  SELECT DISTINCT artist_id AS listed_artist_id, id AS album_id FROM albums
+  WHERE album_group IN ('album', 'single', 'appears_on', 'compilation')
+    AND list_contains(coalesce(available_markets, []), 'BR')),
+details AS (
+  SELECT id AS album_id, artists[1].id AS artist_id, artists[1].name AS artist_name, name AS album_name,
+         external_ids.upc AS album_upc, label AS album_label, album_type, release_date AS album_release_date,
+         release_date_precision AS album_release_date_precision
+  FROM albums
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC NULLS LAST, artist_id DESC NULLS LAST,
+    album_group DESC NULLS LAST, name DESC NULLS LAST, album_type DESC NULLS LAST, label DESC NULLS LAST,
+    release_date DESC NULLS LAST, release_date_precision DESC NULLS LAST, total_tracks DESC NULLS LAST,
+    external_ids DESC NULLS LAST, artists DESC NULLS LAST, available_markets DESC NULLS LAST) = 1),
+album_rows AS (
+  SELECT album_id, id AS track_id, name AS track_name, disc_number, track_number FROM album_tracks
+  QUALIFY row_number() OVER (PARTITION BY album_id, id
+    ORDER BY disc_number NULLS FIRST, track_number NULLS FIRST, name NULLS FIRST) = 1),
+latest AS (
+  SELECT id AS track_id, duration_ms, explicit, external_ids.isrc AS isrc, popularity AS track_popularity,
+         external_urls.web AS track_url
+  FROM tracks
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, popularity DESC NULLS LAST) = 1),
+features AS (
+  SELECT id AS track_id,
+         {'danceability': danceability, 'energy': energy, 'tempo': tempo, 'key': key, 'mode': mode,
+          'loudness': loudness, 'time_signature': time_signature, 'acousticness': acousticness,
+          'instrumentalness': instrumentalness, 'liveness': liveness, 'speechiness': speechiness,
+          'valence': valence} AS audio_features
+  FROM audio_features
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY danceability NULLS FIRST, energy NULLS FIRST,
+    tempo NULLS FIRST, key NULLS FIRST, mode NULLS FIRST, loudness NULLS FIRST, time_signature NULLS FIRST,
+    acousticness NULLS FIRST, instrumentalness NULLS FIRST, liveness NULLS FIRST, speechiness NULLS FIRST,
+    valence NULLS FIRST) = 1)
+SELECT f.listed_artist_id, d.artist_id, d.artist_name, l.album_id, d.album_name, d.album_upc, d.album_label,
+       d.album_type, d.album_release_date, d.album_release_date_precision, r.track_id, r.track_name,
+       r.disc_number, r.track_number, t.duration_ms, t.explicit, t.isrc, t.track_popularity, t.track_url,
+       a.audio_features, 'BR' AS market
+FROM found f
+JOIN listed l USING (listed_artist_id)
+LEFT JOIN details d ON d.album_id = l.album_id
+JOIN album_rows r ON r.album_id = l.album_id
+LEFT JOIN latest t ON t.track_id = r.track_id
+LEFT JOIN features a ON a.track_id = r.track_id
+"""
