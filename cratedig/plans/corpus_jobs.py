@@ -158,12 +158,15 @@ def term_break_detection(spark: SparkSession, root: str, min_years: int = 3) ->
     return TR.term_break_detection(title_terms_by_year(spark, root), min_years)
 
 
-def _accepted_unique(spark: SparkSession, root: str, min_score: int) -> DataFrame:
+def _accepted_unique(spark: SparkSession, root: str, min_score: int, carry: list[str] | None = None) -> DataFrame:
     """Deduplicated, accepted records in one pass over the lines.
 
     Signals, release year and the strict flag are computed on every parsed
     line and carried through the first-line-per-key aggregation, so the
-    lines are parsed once and never joined back to themselves.
+    lines are parsed once and never joined back to themselves. `carry`
+    names the columns a job needs after the aggregation (all by default):
+    the first line is decided by (file, line_no) alone, so a job that only
+    counts leaves the line text out of the shuffle.
     """
     keyed = D.keyed_lines(_lines(spark, root)).filter(F.col("status") == "ok")
     rec = F.col("rec")
@@ -173,7 +176,10 @@ def _accepted_unique(spark: SparkSession, root: str, min_score: int) -> DataFram
         release_year_prefix(R.str_field(rec, "album_release_date")).alias("release_year"),
         C.is_strict_portuguese(rec).alias("strict"),
     )
-    payload = [c for c in scored.columns if c != "record_key"]
+    payload = ["file", "line_no"] + [
+        c for c in scored.columns
+        if c not in ("record_key", "file", "line_no") and (carry is None or c in carry or c == "accept_in_brcorpus")
+    ]
     first = scored.groupBy("record_key").agg(F.min(F.struct(*payload)).alias("f"))
     return first.select("record_key", "f.*").filter(F.col("accept_in_brcorpus") == 1)
 
@@ -181,7 +187,7 @@ def _accepted_unique(spark: SparkSession, root: str, min_score: int) -> DataFram
 def corpus_tracks_by_release_year(spark: SparkSession, root: str, min_score: int = 2) -> DataFrame:
     """Deduplicated, accepted corpus records per release year (first four
     characters of album_release_date, else -1)."""
-    acc = _accepted_unique(spark, root, min_score)
+    acc = _accepted_unique(spark, root, min_score, carry=["release_year"])
     return acc.groupBy("release_year").agg(F.count(F.lit(1)).alias("n_records"))
 
 

@@ -1,6 +1,7 @@
 """Whole-table jobs compared with plain-Python versions of the rules, on the
 landed sample data and on the small table with nulls and repeated keys."""
 
+import re
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -226,3 +227,27 @@ def test_new_records_day_by_day_equals_global_dedup(spark, root):
                 seen.add(k)
                 want.add((f, n, k))
     assert collected == want
+
+
+def _year_prefix(obj):
+    v = obj.get("album_release_date")
+    if isinstance(v, str) and re.fullmatch(r"\s*[+-]?[0-9]+\s*", v[:4]):
+        return int(v[:4])
+    return -1
+
+
+def test_accepted_unique_per_release_year(spark, root, lines, seeds_lc):
+    by_pos = {(f, n): line for f, n, line in lines}
+    accepted, strict_kept = Counter(), set()
+    for f, n, key in brute.dedup(lines):
+        if key is None:
+            continue
+        _, obj = brute.parse(by_pos[(f, n)])
+        if sum(brute.signals(obj, seeds_lc)) >= 2:
+            accepted[_year_prefix(obj)] += 1
+            if brute.strict(obj):
+                strict_kept.add((f, n))
+    got = {r.release_year: r.n_records for r in corpus_jobs.corpus_tracks_by_release_year(spark, root).collect()}
+    assert got == dict(accepted)
+    curated = {(r.file, r.line_no) for r in corpus_jobs.curate_corpus(spark, root).collect()}
+    assert curated == strict_kept
