@@ -248,3 +248,28 @@ def mean_shift(points, min_years=3):
         if best is None or stat > best[3]:
             best = (points[i][0], mb, ma, stat)
     return best
+
+
+def violations(obj, types, required, bounds, item_types):
+    """(violation, field) pairs of one record under a closed JSON Schema
+    with per-key types, required keys, inclusive bounds and item types."""
+    out = [("required", k) for k in required if k not in obj]
+    for k, v in obj.items():
+        if k not in types:
+            out.append(("additionalProperties", k))
+            continue
+        kind = json_kind(v)
+        ok = kind in types[k]
+        if "integer" in types[k] and isinstance(v, float) and v == v and abs(v) != float("inf") and v.is_integer():
+            ok = True
+        if not ok:
+            out.append(("type", k))
+        if isinstance(v, (int, float)) and not isinstance(v, bool):
+            lo, hi = bounds.get(k, (None, None))
+            if lo is not None and v < lo:
+                out.append(("minimum", k))
+            if hi is not None and v > hi:
+                out.append(("maximum", k))
+        if k in item_types and isinstance(v, list):
+            out += [("items", k) for e in v if json_kind(e) != item_types[k]]
+    return out

@@ -251,3 +251,17 @@ def test_accepted_unique_per_release_year(spark, root, lines, seeds_lc):
     assert got == dict(accepted)
     curated = {(r.file, r.line_no) for r in corpus_jobs.curate_corpus(spark, root).collect()}
     assert curated == strict_kept
+
+
+def test_validation_matches_rules(spark, root, lines):
+    from cratedig.operators import contracts as K
+
+    got = Counter((r.file, r.line_no, r.violation, r.field) for r in quality_jobs.validate_corpus_records(spark, root).collect())
+    want = Counter()
+    for f, n, line in lines:
+        status, obj = brute.parse(line)
+        if status != "ok":
+            continue
+        for v, k in brute.violations(obj, K.RECORD_TYPES, K.REQUIRED_KEYS, K.RECORD_BOUNDS, K.ITEM_TYPES):
+            want[(f, n, v, k)] += 1
+    assert got == want
