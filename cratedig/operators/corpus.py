@@ -170,13 +170,10 @@ def corpus_diff(accepted: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("a"),
         F.count_if(is_strict_portuguese(F.col("rec"))).alias("b"),
     )
-    full_only = counted.filter(F.col("a") > F.col("b")).select(
-        "track_id", F.lit("full_only").alias("side"), (F.col("a") - F.col("b")).alias("n")
+    side = F.when(F.col("a") > F.col("b"), "full_only").otherwise("subset_only")
+    return counted.filter(F.col("a") != F.col("b")).select(
+        "track_id", side.alias("side"), F.abs(F.col("a") - F.col("b")).alias("n")
     )
-    subset_only = counted.filter(F.col("b") > F.col("a")).select(
-        "track_id", F.lit("subset_only").alias("side"), (F.col("b") - F.col("a")).alias("n")
-    )
-    return full_only.unionByName(subset_only)
 
 
 def seed_match_flags(records: DataFrame, seeds: DataFrame) -> DataFrame:

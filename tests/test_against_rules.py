@@ -265,3 +265,19 @@ def test_validation_matches_rules(spark, root, lines):
         for v, k in brute.violations(obj, K.RECORD_TYPES, K.REQUIRED_KEYS, K.RECORD_BOUNDS, K.ITEM_TYPES):
             want[(f, n, v, k)] += 1
     assert got == want
+
+
+def test_corpus_diff_matches_rules(spark, root, lines, seeds_lc):
+    full, subset = Counter(), Counter()
+    for f, n, line in lines:
+        status, obj = brute.parse(line)
+        if status != "ok" or sum(brute.signals(obj, seeds_lc)) < 2:
+            continue
+        v = obj.get("track_id")
+        tid = None if v is None else brute._text(v)
+        full[tid] += 1
+        if brute.strict(obj):
+            subset[tid] += 1
+    want = {(t, "full_only", full[t] - subset[t]) for t in full if full[t] > subset[t]}
+    got = {(r.track_id, r.side, r.n) for r in corpus_jobs.corpus_diff(spark, root).collect()}
+    assert got == want
