@@ -371,3 +371,12 @@ JOIN album_rows r ON r.album_id = l.album_id
 LEFT JOIN latest t ON t.track_id = r.track_id
 LEFT JOIN features a ON a.track_id = r.track_id
 """
+
+FLATTEN_ARTISTS_SQL = """
+SELECT id AS artist_id, name AS artist_name, followers.total AS followers, popularity,
+       coalesce(array_to_string(genres, ', '), '') AS genres, 'BR' AS market,
+       (SELECT epoch(max(fetched_at))::BIGINT FROM artists) AS ts
+FROM artists
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, popularity DESC NULLS LAST,
+  followers.total DESC NULLS LAST, name DESC NULLS LAST, genres DESC NULLS LAST) = 1
+"""
