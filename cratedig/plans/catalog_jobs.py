@@ -380,3 +380,35 @@ FROM artists
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, popularity DESC NULLS LAST,
   followers.total DESC NULLS LAST, name DESC NULLS LAST, genres DESC NULLS LAST) = 1
 """
+
+BUILD_TRACK_CATALOG_SQL = r"""
+WITH found AS (
+  SELECT s.seed, h.id AS artist_id
+  FROM (SELECT DISTINCT regexp_replace(line, '^\s+|\s+$', '', 'g') AS seed FROM seeds) s
+  JOIN search_hits h ON h.artist_query = s.seed
+  WHERE s.seed <> '' AND NOT starts_with(s.seed, '#')
+  QUALIFY row_number() OVER (PARTITION BY s.seed ORDER BY h.hit_rank, h.id) = 1),
+pairs AS (
+  SELECT DISTINCT f.seed, f.artist_id, t.id AS track_id
+  FROM found f
+  JOIN albums a ON a.artist_id = f.artist_id AND a.album_group IN ('album', 'single')
+  JOIN album_tracks t ON t.album_id = a.id),
+latest AS (
+  SELECT * FROM tracks
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, popularity DESC NULLS LAST) = 1),
+details AS (
+  SELECT * FROM albums
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC NULLS LAST, artist_id DESC NULLS LAST,
+    album_group DESC NULLS LAST, name DESC NULLS LAST, album_type DESC NULLS LAST, label DESC NULLS LAST,
+    release_date DESC NULLS LAST, release_date_precision DESC NULLS LAST, total_tracks DESC NULLS LAST,
+    external_ids DESC NULLS LAST, artists DESC NULLS LAST, available_markets DESC NULLS LAST) = 1)
+SELECT p.seed, p.artist_id, l.album.id AS album_id, p.track_id, l.name AS track_name, l.duration_ms, l.explicit,
+       l.track_number, l.disc_number, l.popularity AS track_popularity, l.preview_url,
+       l.external_ids.isrc AS isrc, list_contains(coalesce(l.available_markets, []), 'BR') AS available_in_BR,
+       len(coalesce(l.available_markets, []))::BIGINT AS n_markets,
+       d.label AS album_label, d.external_ids.upc AS album_upc, d.release_date AS album_release_date,
+       d.release_date_precision AS album_release_precision, d.album_type, d.total_tracks AS album_total_tracks
+FROM pairs p
+JOIN latest l ON l.id = p.track_id
+LEFT JOIN details d ON d.id = l.album.id
+"""
