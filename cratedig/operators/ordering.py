@@ -4,7 +4,8 @@ A global `row_number()` over an unpartitioned window sends every row through
 one task. `global_rank` instead range-partitions on the sort keys, sorts each
 partition, numbers rows locally and adds the row count of all earlier
 partitions (a table with one row per partition, broadcast). The work stays
-spread over all tasks at any size.
+spread over all tasks at any size. The numbered rows are staged (checkpointed
+to the shared checkpoint folder) so counts and rows agree.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cratedig.session import stage
+
 _LOCAL_BITS = 33
 
 
@@ -20,7 +23,10 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank", partitio
     with unique columns) for the rank to be deterministic."""
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    ranged = ranged.withColumn("_mid", F.monotonically_increasing_id())
+    # The ranged rows are materialized once: the row counts and the rows
+    # themselves must come from the same range partitioning, and range bounds
+    # sampled again from a shuffled input need not be the same.
+    ranged = stage(ranged.withColumn("_mid", F.monotonically_increasing_id()))
     ranged = ranged.withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS))
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -62,10 +62,13 @@ def stage(df: DataFrame) -> DataFrame:
     """Materialize an intermediate result that several branches of a plan
     read, so it is computed once: a reliable checkpoint in the shared
     checkpoint folder when one is configured (lineage is cut, and a lost
-    executor does not recompute it), else a memory-and-disk cache."""
+    executor does not recompute it), else a memory-and-disk cache, filled
+    before it is returned so every reader sees the same rows."""
     spark = df.sparkSession
     if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
         return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    cached.count()
+    return cached

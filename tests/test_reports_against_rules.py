@@ -67,3 +67,22 @@ def test_type_drift(spark, root):
                 want[(k, kind)] += 1
     got = {(r.field, r.found): r.n for r in quality_jobs.type_drift(spark, root).collect()}
     assert got == dict(want)
+
+
+def test_merge_parts_ranks_in_release_order(spark, root):
+    from cratedig.plans import corpus_jobs
+
+    rows = [r.asDict() for r in corpus_jobs.merge_parts_by_track(spark, root).collect()]
+
+    def key(r):
+        year, pop, name = r["release_year"], r["popularity"], r["track_name"]
+        return (
+            year is None, year if year is not None else 0,
+            pop is None, -(pop if pop is not None else 0),
+            name is None, (name or "").encode("utf-8"),
+            r["file"].encode("utf-8"), r["line_no"],
+        )
+
+    assert [r["rank"] for r in sorted(rows, key=key)] == list(range(1, len(rows) + 1))
+    ids = [r["track_id"] for r in rows]
+    assert len(ids) == len(set(ids))
