@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections import Counter
 from dataclasses import dataclass
 
@@ -24,9 +25,10 @@ from cratedig.llm.batches import bound_batches
 _TOKEN = re.compile(rb"[0-9a-z\x80-\xff]+|[.!?\n]+")
 _SENTENCE = re.compile(rb"[^.!?\n]+")
 _BUCKETS = 1 << 20
-#: An n-gram is used if it is this many standard errors more frequent in toxic documents, and in three of them.
-_TELLING = 4
+#: An n-gram is used if it is this many standard errors, and this many times, more frequent in toxic documents.
+_TELLING, _TIMES = 4, 4
 _DECAY = 0.05
+_STEPS = 400
 _KEPT_WORDS = 400_000
 _RESULT = "struct<score: double, sentences: array<struct<start: int, end: int, score: double>>>"
 
@@ -94,44 +96,49 @@ class ToxicityModel:
             [("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])))]))
 
 
-def fit(texts: list[bytes], toxic: np.ndarray, weight: np.ndarray, steps: int = 400) -> ToxicityModel:
+def fit(texts: list[bytes], toxic: np.ndarray, weight: np.ndarray) -> ToxicityModel:
     """Fit the sentence model to document labels (0/1), each with a weight."""
-    known: dict[bytes, list[int]] = {}
-    seen: list[Counter] = [Counter(), Counter()]
+    seen = [Counter(), Counter()]
     for text, label in zip(texts, toxic):
-        seen[int(label)].update(set(_TOKEN.findall(text.lower())))
-    count = [np.zeros(_BUCKETS), np.zeros(_BUCKETS)]
-    for word in seen[1]:
-        known[word] = [*_grams(word)] if word[0] not in b".!?\n" else []
-        count[1][known[word]] += seen[1][word]
-    for word in seen[0]:
-        grams = known.get(word) or [*_grams(word)]
-        count[0][grams] += seen[0][word]
-    n1, n0 = max(1, toxic.sum()), max(1, (1 - toxic).sum())
-    p1, p0, p = count[1] / n1, count[0] / n0, (count[1] + count[0]) / (n1 + n0)
-    telling = (p1 - p0) / np.sqrt(np.maximum(p, 1e-9) * (1 / n1 + 1 / n0)) >= _TELLING
-    telling &= count[1] >= 3
-    column = np.cumsum(telling) - 1
-    known = {w: [int(column[g]) for g in grams if telling[g]] for w, grams in known.items()}
-
-    rows, columns, owner, sentence = [], [], [], -1
+        seen[int(label)].update({w for w in _TOKEN.findall(text.lower()) if w[0] not in b".!?\n"})
+    count = np.zeros((2, _BUCKETS))
+    for label in (0, 1):
+        for word, n in seen[label].items():
+            count[label][[*_grams(word)]] += n
+    n0, n1 = max(1, (1 - toxic).sum()), max(1, toxic.sum())
+    clean, bad, share = count[0] / n0, count[1] / n1, count.sum(axis=0) / (n1 + n0)
+    telling = (bad - clean) / np.sqrt(np.maximum(share, 1e-9) * (1 / n1 + 1 / n0)) >= _TELLING
+    telling &= (count[1] >= 3) & (bad >= _TIMES * clean)
+    column = np.where(telling, np.cumsum(telling) - 1, -1).tolist()
+    known = {}
+    for word in seen[0].keys() | seen[1].keys():
+        found = [column[g] for g in _grams(word) if column[g] >= 0]
+        if found:
+            known[word] = found
+    del seen, count
+
+    # Sentences with telling n-grams one by one; of the others, only their number in each document.
+    rows, columns, owner, plain = array("i"), array("i"), array("i"), np.zeros(len(texts))
     for document, text in enumerate(texts):
         for part in _SENTENCE.findall(text.lower()):
-            found = [c for w in {*_TOKEN.findall(part)} for c in known.get(w, ())]
-            sentence += 1
-            owner.append(document)
-            rows += [sentence] * len(found)
-            columns += found
-    rows, columns, owner = np.array(rows, int), np.array(columns, int), np.array(owner, int)
+            found = [c for word in known.keys() & _TOKEN.findall(part) for c in known[word]]
+            if found:
+                rows.extend([len(owner)] * len(found))
+                columns.extend(found)
+                owner.append(document)
+            else:
+                plain[document] += 1
+    rows, columns, owner = (np.array(x, np.int64) for x in (rows, columns, owner))
     w, bias = np.zeros(int(telling.sum())), -6.0
     moment, square = np.zeros(len(w) + 1), np.zeros(len(w) + 1)
-    for step in range(1, steps + 1):
-        z = np.clip(np.bincount(rows, w[columns], len(owner)) + bias, -30, 30)
-        p = 1 / (1 + np.exp(-z))
-        harmless = np.exp(np.clip(np.bincount(owner, np.log1p(-p), len(texts)), -60, -1e-9))
+    for step in range(1, _STEPS + 1):
+        p = 1 / (1 + np.exp(-np.clip(np.bincount(rows, w[columns], len(owner)) + bias, -30, 30)))
+        p_plain = 1 / (1 + np.exp(-np.clip(bias, -30, 30)))
+        harmless = np.bincount(owner, np.log1p(-p), len(texts)) + plain * np.log1p(-p_plain)
+        harmless = np.exp(np.clip(harmless, -60, -1e-9))
         pull = weight * ((1 - toxic) - toxic * harmless / (1 - harmless))
         slope = p * pull[owner]
-        gradient = np.append(np.bincount(columns, slope[rows], len(w)) + _DECAY * w, slope.sum())
+        gradient = np.append(np.bincount(columns, slope[rows], len(w)) + _DECAY * w, slope.sum() + p_plain * (plain * pull).sum())
         moment, square = 0.9 * moment + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         move = 0.1 * moment / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         w, bias = np.maximum(w - move[:-1], 0), bias - move[-1]
@@ -139,7 +146,7 @@ def fit(texts: list[bytes], toxic: np.ndarray, weight: np.ndarray, steps: int =
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic",
-                   sample: int = 4000) -> ToxicityModel:
+                   sample: int = 3000) -> ToxicityModel:
     """Train on the texts of at most `sample` labelled documents of each class,
     drawn by a hash of the id and weighted back to the shares of all labels.
     Labels that are null, or whose document is missing, are not used; without
