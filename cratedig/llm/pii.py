@@ -35,17 +35,20 @@ _SECRET = r"(?i:token|password|passwd|secret|api[_-]?key)[\"']?\s{0,3}[=:]\s{0,3
 #: What counts as personal data, in order of preference where two could begin at one place.
 PATTERNS = {
     "secret": _SECRET + r"[A-Za-z0-9_/+.-]{8,}",
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": r"[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\d|\.\d)",
     "phone": r"\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,3}(?!\d)",
     "card": r"(?<!\d)\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
-    "name": rf"\b(?:(?:{_TITLES})\.? (?:(?:{_NAMES}) )?|(?:{_NAMES}) ){_SURNAME}\b",
+    "name": rf"(?=\p{{Lu}})(?:(?:{_TITLES})\.? (?:(?:{_NAMES}) )?|(?:{_NAMES}) ){_SURNAME}\b",
 }
 
 
-ANY = "|".join(PATTERNS.values())
+#: Nothing begins inside a word, which spares most characters of a text the list of patterns.
+ANY = r"(?<![A-Za-z0-9])(?:" + "|".join(PATTERNS.values()) + ")"
+#: Every match has one of these: a digit, an at or equals sign or colon, or two capitalised words in a row. Quick to look for.
+_HINTS = ("[0-9@=:]", r"[A-ZÀ-ÞА-Я][a-zà-ÿа-я]+\.? [A-ZÀ-ÞА-Я]")
 
 
 def _units(found: Column) -> Column:
@@ -149,7 +152,7 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     Results depend on the text and the key alone, so repeated rows and ids get
     equal results; a column `n_replaced` is replaced."""
     docs = docs.drop("n_replaced")
-    private = F.coalesce(F.col(text).rlike(ANY), F.lit(False))
+    private = F.coalesce((F.col(text).rlike(_HINTS[0]) | F.col(text).rlike(_HINTS[1])) & F.col(text).rlike(ANY), F.lit(False))
     clean = docs.where(~private).withColumn("n_replaced", F.lit(0))
     touched = docs.where(private).withColumn("_text_key", F.md5(F.col(text)))
     places = touched.select("_text_key", F.posexplode(F.regexp_extract_all(F.col(text), F.lit(ANY), F.lit(0))).alias("place", "found")).distinct()
