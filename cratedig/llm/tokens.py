@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,46 +20,58 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-class TokenCoder:
-    """Encodes texts with a tokenizers file; pickles as its path."""
+class _Vocabulary:
+    """A tokenizers file and the ids, as bytes, of pieces seen before."""
 
     def __init__(self, path: str):
-        self.path = path
-        self._tokenizer = None
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tokenizers import Tokenizer
 
-    def __getstate__(self):
-        return self.path
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True  # control strings in a text are ordinary text
+        self.known: dict[str, bytes] = {}
+        words = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        self.spaced = np.array([word.startswith("Ġ") for word in words])  # a byte-level vocabulary writes a space so
 
-    def __setstate__(self, path):
-        self.__init__(path)
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+
+    def learn(self, pieces: set[str]) -> None:
+        """Encode new pieces: those whose only space is their first character
+        together, since that space shows where each begins."""
+        single = [p for p in pieces if p[0] == " " and p.count(" ") == 1]
+        ids = self._encode("".join(single))
+        raw, starts = ids.tobytes(), (4 * np.flatnonzero(self.spaced[ids])).tolist()
+        if len(starts) == len(single):
+            self.known.update(zip(single, map(raw.__getitem__, map(slice, starts, [*starts[1:], len(raw)]))))
+        for piece in pieces.difference(self.known):
+            self.known[piece] = self._encode(piece).tobytes()
 
-    def _load(self) -> None:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
 
-        self._tokenizer = Tokenizer.from_file(self.path)
-        self._tokenizer.encode_special_tokens = True  # control strings in a text are ordinary text
-        self._known: dict[str, bytes] = {}
+_vocabulary = lru_cache(2)(_Vocabulary)
+
+
+class TokenCoder:
+    """Encodes texts with a tokenizers file, loaded once in each process."""
+
+    def __init__(self, path: str):
+        self.path = path
 
     def encode(self, texts: pa.Array, end_id: int) -> list[np.ndarray]:
         """Ids of each text, then `end_id`; a null text counts as empty."""
-        if self._tokenizer is None:
-            self._load()
-        if len(self._known) > _KEPT_PIECES:
-            self._known.clear()
-        known, end = self._known, np.int32(end_id).tobytes()
-        out = []
-        for text in texts.to_pylist():
-            pieces = _PIECE.split(text) if text else []
-            new = [p for p in set(pieces) if p not in known]
-            for piece, coded in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[piece] = np.array(coded.ids, np.int32).tobytes()
-            out.append(np.frombuffer(b"".join([*map(known.__getitem__, pieces), end]), np.int32))
+        vocabulary, end = _vocabulary(self.path), np.int32(end_id).tobytes()
+        known = vocabulary.known
+        split = [_PIECE.split(text) if text else [] for text in texts.to_pylist()]
+        new = {piece for pieces in split for piece in pieces}.difference(known)
+        vocabulary.learn(new)
+        out = [np.frombuffer(b"".join([*map(known.__getitem__, pieces), end]), np.int32) for pieces in split]
+        if len(known) > _KEPT_PIECES:
+            for piece in new:
+                del known[piece]
         return out
 
     def sentence_ends(self) -> np.ndarray:
         """For each id, whether its text ends a sentence or a line."""
-        if self._tokenizer is None:
-            self._load()
-        size = self._tokenizer.get_vocab_size()
-        return np.array([self._tokenizer.decode([i]).rstrip(" ").endswith((".", "!", "?", "\n")) for i in range(size)])
+        tokenizer = _vocabulary(self.path).tokenizer
+        texts = tokenizer.decode_batch([[i] for i in range(tokenizer.get_vocab_size())])
+        return np.array([text.rstrip(" ").endswith((".", "!", "?", "\n")) for text in texts])
