@@ -12,7 +12,7 @@ import pyarrow as pa
 #: A byte-level BPE vocabulary never joins characters across a space that precedes a non-space,
 #: so the pieces between such places can be encoded one by one.
 _PIECE = re.compile(r"(?= \S)")
-_KEPT_PIECES = 400_000
+_KEPT_PIECES = 200_000
 
 
 def default_tokenizer() -> str:

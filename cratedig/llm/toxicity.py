@@ -29,7 +29,7 @@ _BUCKETS = 1 << 20
 _TELLING, _TIMES = 4, 4
 _DECAY = 0.05
 _STEPS = 400
-_KEPT_WORDS = 400_000
+_KEPT_WORDS = 150_000
 _RESULT = "struct<score: double, sentences: array<struct<start: int, end: int, score: double>>>"
 
 
