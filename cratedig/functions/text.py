@@ -1,13 +1,11 @@
 """Text normalization as Spark column expressions.
 
-Spark has no Unicode normalization function, so accent folding is expressed
-as `translate` over a table derived at import time from Python's
-`unicodedata` (every code point whose decomposition, minus marks, is one
-character), plus `replace` for the Latin ligatures, fractions and letter-like
-symbols that decompose into several characters, plus a regex that removes
-marks already present in decomposed form. Everything stays JVM-side inside
-whole-stage codegen. `fold_accents_exact` is the Arrow-batched Python
-equivalent for scripts outside that table (for example Hangul).
+Spark has no Unicode normalization function, so folding is derived from
+Python's `unicodedata` for every code point: `translate` where the
+decomposition, minus marks, is one character; a lookup in two literals where it
+is several (ligatures, fractions, squared words); arithmetic for Hangul
+syllables; and a regex that removes marks already present in decomposed form.
+Everything stays in the JVM.
 """
 
 from __future__ import annotations
@@ -15,17 +13,12 @@ from __future__ import annotations
 import functools
 import unicodedata
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# Ranges whose multi-character compatibility decompositions are applied with
-# `replace`: Latin-1 and Latin Extended (fractions, IJ, DZ, ...), general
-# punctuation through number forms (ellipsis, TM, roman numerals), and the
-# Latin presentation ligatures (fi, fl, ...).
-_MULTI_RANGES = ((0x00A0, 0x024F), (0x2000, 0x218F), (0xFB00, 0xFB06))
+# Hangul syllables are numbered by their leading consonant, vowel and trailing consonant.
+_HANGUL = range(0xAC00, 0xD7A4)
+_LEADS, _VOWELS, _TRAILS = ("".join(map(chr, r)) for r in (range(0x1100, 0x1113), range(0x1161, 0x1176), range(0x11A8, 0x11C3)))
 
 
 def _is_mark(form: str, ch: str) -> bool:
@@ -65,7 +58,7 @@ def _fold_tables(form: str) -> tuple[str, str, tuple[tuple[str, str], ...], str]
         if _is_mark(form, ch):
             marks.append(cp)
             continue
-        if cp > 0xFFFF or 0xAC00 <= cp <= 0xD7A3:
+        if cp in _HANGUL:
             continue
         folded = "".join(c for c in unicodedata.normalize(form, ch) if not _is_mark(form, c))
         if folded == ch:
@@ -73,53 +66,41 @@ def _fold_tables(form: str) -> tuple[str, str, tuple[tuple[str, str], ...], str]
         if len(folded) == 1:
             src.append(ch)
             dst.append(folded)
-        elif any(lo <= cp <= hi for lo, hi in _MULTI_RANGES):
+        else:
             multi.append((ch, folded))
     return "".join(src), "".join(dst), tuple(multi), _ranges_class(marks)
 
 
+def _hangul_parts(char: Column) -> Column:
+    """The letters of one Hangul syllable."""
+    number = F.conv(F.hex(F.encode(char, "UTF-16BE")), 16, 10).cast("int") - _HANGUL.start
+    part = lambda letters, at: F.substr(F.lit(letters), at, F.lit(1))
+    trail = number % 28
+    return F.concat(part(_LEADS, F.floor(number / 588).cast("int") + 1), part(_VOWELS, F.floor(number % 588 / 28).cast("int") + 1),
+                    F.when(trail > 0, part(_TRAILS, trail)).otherwise(""))
+
+
 def fold_accents(col: Column, form: str = "NFD") -> Column:
     """Decompose (NFD, or NFKD for compatibility forms) and drop the marks.
 
     NFD drops category Mn; NFKD drops characters with a combining class.
-    One-to-one foldings are a single `translate`. The few characters that
-    expand to several (ligatures, fractions, roman numerals) are looked up
-    per character in a small literal map, only in strings that hold one.
+    One-to-one foldings are a single `translate`. Characters that expand to
+    several are looked up one by one, only in strings that hold one.
     """
     src, dst, multi, marks = _fold_tables(form)
     out = F.translate(col, src, dst)
-    if multi:
-        expansions = F.create_map(*[F.lit(x) for pair in multi for x in pair])
-        pattern = "[" + "".join(ch for ch, _ in multi) + "]"
-        expanded = F.array_join(
-            F.transform(F.split(out, ""), lambda c: F.coalesce(F.element_at(expansions, c), c)), ""
-        )
-        out = F.when(out.rlike(pattern), expanded).otherwise(out)
-    return F.regexp_replace(out, marks, "")
-
-
-def _fold_exact_py(form: str, s: pd.Series) -> pd.Series:
-    def one(x):
-        if x is None:
-            return None
-        return "".join(c for c in unicodedata.normalize(form, x) if not _is_mark(form, c))
-
-    return s.map(one)
-
+    keys = "".join(ch for ch, _ in multi)
+    expansions = F.split(F.lit("\n".join(folded for _, folded in multi)), "\n")
 
-@F.pandas_udf(T.StringType())
-def _fold_nfd_exact(s: pd.Series) -> pd.Series:
-    return _fold_exact_py("NFD", s)
+    def expand(char: Column) -> Column:
+        place = F.position(char, F.lit(keys))
+        return (F.when(char.between(chr(_HANGUL.start), chr(_HANGUL[-1])), _hangul_parts(char))
+                .when(place > 0, F.element_at(expansions, place)).otherwise(char))
 
-
-@F.pandas_udf(T.StringType())
-def _fold_nfkd_exact(s: pd.Series) -> pd.Series:
-    return _fold_exact_py("NFKD", s)
-
-
-def fold_accents_exact(col: Column, form: str = "NFD") -> Column:
-    """Exact Unicode folding through an Arrow-batched Python function."""
-    return _fold_nfd_exact(col) if form == "NFD" else _fold_nfkd_exact(col)
+    several = _ranges_class(sorted([*map(ord, keys), *_HANGUL]))
+    expanded = F.array_join(F.transform(F.split(out, ""), expand), "")
+    out = F.when(out.rlike(several), expanded).otherwise(out)
+    return F.regexp_replace(out, marks, "")
 
 
 # Portuguese articles and prepositions removed from identity text, in the
@@ -199,8 +180,3 @@ def word_hit(padded: Column, words) -> Column:
 
 def _quote(word: str) -> str:
     return "".join("\\" + c if not c.isalnum() else c for c in word)
-
-
-# Ship this module's Python functions to executors by value, so workers do not
-# need the package installed.
-cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_"]))

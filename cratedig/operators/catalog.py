@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cratedig.functions.records import nonempty_str, str_field
 from cratedig.functions.text import normalize_name, trim_all
 from cratedig.operators.ordering import latest_per_key, ordered_slice
+from cratedig.sources.snapshot_lines import parsed_records
 
 DEFAULT_GROUPS = ("album", "single", "compilation")
 
@@ -484,3 +486,21 @@ def build_feature_catalog(
     )
 
 cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_"]))
+
+
+def seed_collection_status(seeds: DataFrame, corpus_lines: DataFrame) -> DataFrame:
+    """Per distinct seed: the tracks that the snapshots hold for it, the latest
+    snapshot with a track and with a warning, and what is to be done: `missing`
+    (no tracks), `retry` (a warning after the last tracks) or `done`."""
+    rec = F.col("rec")
+    records = parsed_records(corpus_lines).select(
+        str_field(rec, "artist_query").alias("seed"), nonempty_str(rec, "track_id").alias("track_id"),
+        (str_field(rec, "_type") == "warn").alias("warned"), "snapshot").filter(F.col("seed").isNotNull())
+    held = records.groupBy("seed").agg(
+        F.count_distinct("track_id").alias("tracks"),
+        F.max(F.when(F.col("track_id").isNotNull(), F.col("snapshot"))).alias("last_tracks"),
+        F.max(F.when(F.col("warned"), F.col("snapshot"))).alias("last_warning"))
+    status = (F.when(F.col("last_tracks").isNull(), "missing")
+              .when(F.col("last_warning") > F.col("last_tracks"), "retry").otherwise("done"))
+    return read_seed_names(seeds).select("seed").distinct().join(held, "seed", "left").select(
+        "seed", F.coalesce("tracks", F.lit(0)).alias("tracks"), "last_tracks", "last_warning", status.alias("status"))

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cratedig.functions.text import partition_slug
 from cratedig.operators.contracts import validate_records
 from cratedig.operators.monitoring import content_checksums
 from cratedig.sources.sinks import write_jsonl
@@ -74,7 +73,7 @@ def promote_snapshot(
     write_jsonl(content_checksums(lines), manifest_path)
     verdict["manifest_written"] = True
     if confirm and not dry_run:
-        out = lines.select(partition_slug(F.col("file")).alias("source_file"), "line_no", "line")
+        out = lines.select(F.url_encode("file").alias("source_file"), "line_no", "line")
         (
             out.repartition("source_file")
             .sortWithinPartitions("source_file", "line_no")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from cratedig.functions.text import normalize_title, strip_edition
 from cratedig.operators import catalog as C
 from cratedig.operators import releases as RL
-from cratedig.session import stage
+from cratedig.session import new_work_dir, stage
+from cratedig.sources.files import read_exact_csv, write_exact_csv
 from cratedig.sources.sinks import append_snapshot, write_csv, write_csv_jsonl
 from cratedig.sources.tables import read_table
 
@@ -28,6 +29,22 @@ def slice_seeds(spark: SparkSession, root: str, offset: int = 0, limit: int | No
     return C.slice_seeds(_t(spark, root, "seeds"), offset, limit, resume_at)
 
 
+def seed_collection_status(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """What the snapshots hold for each seed; the seeds still to be collected
+    are written as a seed list, one name per line, to `out` (default: a new
+    folder in the shared working folder)."""
+    status = stage(C.seed_collection_status(_t(spark, root, "seeds"), _t(spark, root, "corpus_lines")))
+    status.filter(F.col("status") != "done").select("seed").write.text(out or new_work_dir(spark, "seed-list"))
+    return status
+
+
+def release_csv_round_trip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The release catalog handed over as CSV files, and read back from them."""
+    releases, path = dedup_release_tracks(spark, root), out or new_work_dir(spark, "release-csv")
+    write_exact_csv(releases, path)
+    return read_exact_csv(spark, path, releases.schema)
+
+
 def resolve_seed_artists(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Best fuzzy-scored artist per seed; with `out`, written as CSV
     (`out`/csv) and JSON lines (`out`/jsonl)."""

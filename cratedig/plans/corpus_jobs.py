@@ -153,9 +153,9 @@ def term_trend_model(spark: SparkSession, root: str) -> DataFrame:
     return TR.term_trend_model(title_terms_by_year(spark, root))
 
 
-def term_break_detection(spark: SparkSession, root: str, min_years: int = 3) -> DataFrame:
+def term_break_detection(spark: SparkSession, root: str) -> DataFrame:
     """The year where each title term's share shifts most."""
-    return TR.term_break_detection(title_terms_by_year(spark, root), min_years)
+    return TR.term_break_detection(title_terms_by_year(spark, root))
 
 
 def _accepted_unique(spark: SparkSession, root: str, min_score: int, carry: list[str] | None = None) -> DataFrame:

@@ -90,3 +90,20 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
+
+
+#: Quotes are doubled inside quoted fields, so backslashes, commas and line breaks need no escape.
+_EXACT_CSV = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
+              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def write_exact_csv(df: DataFrame, path: str) -> None:
+    """CSV files with a header from which `read_exact_csv` gets every character
+    back; nulls are written as empty fields."""
+    df.write.options(**_EXACT_CSV, quoteAll="true", nullValue="", emptyValue="").csv(path)
+
+
+def read_exact_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows of `write_exact_csv` files under their schema; a text that was null
+    comes back empty."""
+    return spark.read.options(**_EXACT_CSV, mode="FAILFAST").schema(schema).csv(path).fillna("")

@@ -88,4 +88,4 @@ def daily_volume(spark: SparkSession, out: str) -> DataFrame:
 
 def late_lines(spark: SparkSession, out: str) -> DataFrame:
     """Lines dropped from the totals as too late."""
-    return spark.read.parquet(f"{out}/late").select("file", "line_no", "landed_at")
+    return spark.read.schema("file string, line_no bigint, landed_at timestamp").parquet(f"{out}/late").select("file", "line_no", "landed_at")

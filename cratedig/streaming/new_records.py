@@ -17,6 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 from cratedig.operators.dedup import keyed_lines
 
 
+#: Stated, not inferred: batches that admit nothing leave no file to infer it from.
+ADMITTED = "record_key string, file string, line_no bigint, landed_at timestamp, batch_id bigint"
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -30,7 +34,7 @@ def admit_batch(batch: DataFrame, batch_id: int, dest: str) -> None:
     first = keyed.groupBy("record_key").agg(F.min(F.struct("landed_at", "file", "line_no")).alias("f"))
     first = first.select("record_key", "f.file", "f.line_no", "f.landed_at")
     if _exists(spark, dest):
-        seen = spark.read.parquet(dest).filter(F.col("batch_id") < batch_id).select("record_key")
+        seen = spark.read.schema(ADMITTED).parquet(dest).filter(F.col("batch_id") < batch_id).select("record_key")
         first = first.join(seen, "record_key", "left_anti")
     (
         first.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -67,4 +71,4 @@ def start_admission(
 
 def admitted(spark: SparkSession, dest: str) -> DataFrame:
     """The admitted lines: one row per record key."""
-    return spark.read.parquet(dest).select("record_key", "file", "line_no", "landed_at")
+    return spark.read.schema(ADMITTED).parquet(dest).select("record_key", "file", "line_no", "landed_at")
