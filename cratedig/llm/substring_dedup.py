@@ -97,7 +97,7 @@ def _earliest(window: int):
     """For each segment, runs of windows with the earliest document that has
     them: segment, start and end (of windows, end exclusive), earliest."""
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_runs(batches, "shard", 10_000):
+        for table in whole_runs(batches, "shard", 2_500):
             known: dict[bytes, int] = {}
             split = [text.split() for text in table["words"].cast(pa.binary()).to_pylist()]
             sizes = np.array([len(words) + 1 for words in split])
