@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cratedig.llm.batches import bound_batches, whole_runs
 from cratedig.llm.fm_index import FIRST_WORD, SEPARATOR, FMIndex
+from cratedig.session import new_work_dir
 
 _GRAM = 20
 #: An anchor in more documents than this is split by the windows themselves.
@@ -154,6 +155,13 @@ def _keep_words(texts: pa.Array, spans: pa.Array) -> pa.Array:
         pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string())]))
 
 
+def _written(rows: DataFrame, name: str) -> DataFrame:
+    """`rows`, computed once into a table of the shared working folder."""
+    path = new_work_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def remove_repeats(docs: DataFrame, window: int = 50, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, n_words, n_removed, kept): each text without the words that lie
     in a run of `window` words that also starts in a document with a smaller
@@ -166,14 +174,14 @@ def remove_repeats(docs: DataFrame, window: int = 50, doc_id: str = "doc_id", te
     bound_batches(docs.sparkSession)
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(F.col(text)).alias("version"), F.col(text).alias("text"))
     found = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("doc_id"), F.xxhash64(F.col(text)).alias("version"), F.col(text).alias("text"))
-    anchors = found.select("doc_id", "version", F.explode(_list_anchors(window)("text")).alias("anchor"))
+    anchors = _written(found.select("doc_id", "version", F.explode(_list_anchors(window)("text")).alias("anchor")), "anchors")
     shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count(F.lit(1)).alias("n"))
     shared = shared.where("a < b").select("anchor", (F.col("n") > _CROWDED).alias("crowded"))
     wanted = anchors.join(shared, "anchor").groupBy("doc_id", "version").agg(
         F.collect_set("anchor").alias("anchors"), F.collect_set(F.when(F.col("crowded"), F.col("anchor"))).alias("many"))
     segments = texts.join(wanted, ["doc_id", "version"]).select(
         "doc_id", "version", F.explode(_cut_segments(window)("text", "anchors", "many")).alias("s"))
-    segments = segments.select("doc_id", "version", "s.*").withColumn("segment", F.md5("words"))
+    segments = _written(segments.select("doc_id", "version", "s.*").withColumn("segment", F.md5("words")), "segments")
 
     distinct = segments.groupBy("shard", "segment", "words").agg(F.min("doc_id").alias("earliest"))
     matched = distinct.repartition("shard").sortWithinPartitions("shard").mapInArrow(
