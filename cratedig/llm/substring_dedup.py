@@ -38,7 +38,9 @@ class _Powers:
         if n >= len(self.up):
             n = 1 << n.bit_length()
             for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
-                setattr(self, name, np.cumprod(np.concatenate(([1], np.full(n, base, np.uint64))).astype(np.uint64)))
+                powers = np.full(n + 1, base, np.uint64)
+                powers[0] = 1
+                setattr(self, name, np.cumprod(powers))
 
 
 _POWERS = _Powers()
