@@ -11,8 +11,17 @@ import pyarrow as pa
 
 #: A byte-level BPE vocabulary never joins characters across a space that precedes a non-space,
 #: so the pieces between such places can be encoded one by one.
-_PIECE = re.compile(r"(?= \S)")
-_KEPT_PIECES = 200_000
+_CUT = re.compile(r" (?=\S)")
+_OTHER_SPACE = re.compile(r" (?!\S)")
+_KEPT_PIECES = 400_000
+
+
+def _pieces(text: str) -> list[str]:
+    """The text cut at those places, without the space at each cut. The first
+    piece has a space put in front instead, which tells it from the others."""
+    pieces = _CUT.split(text) if _OTHER_SPACE.search(text) else text.split(" ")
+    pieces[0] = " " + pieces[0]
+    return pieces
 
 
 def default_tokenizer() -> str:
@@ -37,15 +46,15 @@ class _Vocabulary:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
 
     def learn(self, pieces: set[str]) -> None:
-        """Encode new pieces: those whose only space is their first character
+        """Encode new pieces: those with no space but the one at their cut
         together, since that space shows where each begins."""
-        single = [p for p in pieces if p[0] == " " and p.count(" ") == 1]
-        ids = self._encode("".join(single))
+        single = [p for p in pieces if " " not in p]
+        ids = self._encode("".join([" " + p for p in single]))
         raw, starts = ids.tobytes(), (4 * np.flatnonzero(self.spaced[ids])).tolist()
         if len(starts) == len(single):
             self.known.update(zip(single, map(raw.__getitem__, map(slice, starts, [*starts[1:], len(raw)]))))
         for piece in pieces.difference(self.known):
-            self.known[piece] = self._encode(piece).tobytes()
+            self.known[piece] = self._encode(piece[1:] if piece[0] == " " else " " + piece).tobytes()
 
 
 _vocabulary = lru_cache(2)(_Vocabulary)
@@ -61,8 +70,8 @@ class TokenCoder:
         """Ids of each text, then `end_id`; a null text counts as empty."""
         vocabulary, end = _vocabulary(self.path), np.int32(end_id).tobytes()
         known = vocabulary.known
-        split = [_PIECE.split(text) if text else [] for text in texts.to_pylist()]
-        new = {piece for pieces in split for piece in pieces}.difference(known)
+        split = [_pieces(text) if text else [] for text in texts.to_pylist()]
+        new = set().union(*split).difference(known)
         vocabulary.learn(new)
         out = [np.frombuffer(b"".join([*map(known.__getitem__, pieces), end]), np.int32) for pieces in split]
         if len(known) > _KEPT_PIECES:
