@@ -26,11 +26,12 @@ from cratedig.llm.fm_index import FIRST_WORD, SEPARATOR, FMIndex
 #: Letters, digits and everything beyond ASCII, of lower-cased UTF-8.
 _WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
-_SPANS = "array<struct<start: int, end: int>>"
+#: Spans of words, and the bytes of the UTF-8 text that they take.
+_SPANS = "array<struct<start: int, end: int, first_byte: int, end_byte: int>>"
 _HITS = f"struct<n_words: bigint, spans: {_SPANS}, items: array<string>>"
 _HITS_ARROW = pa.struct([
     ("n_words", pa.int64()),
-    ("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
+    ("spans", pa.list_(pa.struct([(name, pa.int32()) for name in ("start", "end", "first_byte", "end_byte")]))),
     ("items", pa.list_(pa.string())),
 ])
 
@@ -76,8 +77,8 @@ class Phrases:
 
     def search(self, texts: pa.Array) -> pa.StructArray:
         """Words, hit spans and found items of each text of one shard."""
-        coded = []
-        for text in texts.cast(pa.binary()).to_pylist():
+        coded, raw = [], texts.cast(pa.binary()).to_pylist()
+        for text in raw:
             words = _words(text)
             coded += [np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.int32, len(words)), np.zeros(1, np.int32)]
         n, ids = len(texts), np.concatenate([np.zeros(1, np.int32), *coded])
@@ -108,8 +109,12 @@ class Phrases:
         edges = np.flatnonzero(np.diff(hit.astype(np.int8), prepend=0))
         begin, end = edges[::2], edges[1::2]
         document = np.searchsorted(starts, begin, side="right") - 1
+        begin, end = begin - starts[document], end - starts[document]
+        places = {d: [m.span() for m in _WORD.finditer(raw[d].lower())] for d in set(document.tolist())}
+        first = [places[d][at][0] for d, at in zip(document.tolist(), begin)]
+        last = [places[d][at - 1][1] for d, at in zip(document.tolist(), end)]
         spans = pa.StructArray.from_arrays(
-            [pa.array((x - starts[document]).astype(np.int32)) for x in (begin, end)], ["start", "end"])
+            [pa.array(x, pa.int32()) for x in (begin, end, first, last)], ["start", "end", "first_byte", "end_byte"])
         items = np.unique(np.concatenate(found), axis=0)
         items = items[[self.names[i] is not None for i in items[:, 1]]] if len(items) else items
         names = pa.array([self.names[i] for i in items[:, 1]], pa.string())
@@ -135,27 +140,14 @@ def _merge_spans(spans: pa.Array) -> pa.Array:
         out: list[dict] = []
         for span in sorted(found or [], key=lambda s: s["start"]):
             if out and span["start"] <= out[-1]["end"]:
-                out[-1]["end"] = max(out[-1]["end"], span["end"])
+                for edge in ("end", "end_byte"):
+                    out[-1][edge] = max(out[-1][edge], span[edge])
             else:
                 out.append(span)
         merged.append(out)
     return pa.array(merged, _HITS_ARROW.field("spans").type)
 
 
-def _cut_words(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    out = []
-    for text, cuts in zip(texts.cast(pa.binary()).to_pylist(), spans.to_pylist()):
-        if not text or not cuts:
-            out.append(text)
-            continue
-        places, kept, at = [m.span() for m in _WORD.finditer(text.lower())], [], 0
-        for cut in cuts:
-            kept.append(text[at:places[cut["start"]][0]])
-            at = places[cut["end"] - 1][1]
-        out.append(b"".join([*kept, text[at:]]))
-    return pa.array(out, pa.binary()).cast(pa.string())
-
-
 def _searcher(phrases: Broadcast):
     def search(texts: pa.Array) -> pa.Array:
         return phrases.value.search(texts)
@@ -191,9 +183,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_i
 def cut_leaks(found: DataFrame, text: str = "text") -> DataFrame:
     """The result of `find_leaks` with the marked spans cut out of the text;
     texts without a span stay as they are."""
-    leaky = F.size("leaks.spans") > 0
-    cut = F.arrow_udf(_cut_words, "string")(F.when(leaky, F.col(text)), F.col("leaks.spans"))
-    return found.withColumn(text, F.when(leaky, cut).otherwise(F.col(text)))
+    raw = F.col(text).cast("binary")
+    starts = F.concat(F.array(F.lit(0)), F.col("leaks.spans.end_byte"))
+    ends = F.concat(F.col("leaks.spans.first_byte"), F.array(F.length(raw)))
+    left = F.zip_with(starts, ends, lambda start, end: F.substr(raw, start + 1, end - start).cast("string"))
+    return found.withColumn(text, F.when(F.size("leaks.spans") > 0, F.array_join(left, "")).otherwise(F.col(text)))
 
 
 def contamination_report(spark, folder: str) -> DataFrame:

@@ -54,14 +54,15 @@ def test_packing_keeps_every_id_once(spark, tokenizer):
 def test_benchmark_passages(spark, block):
     item = "One two three four five six seven eight nine ten eleven twelve."
     docs = [(1, f"Intro. {item} Outro"), (2, "ONE two three, four five six seven eight nine TEN only"), (3, "one two three"),
-            (4, None), (5, ""), (6, "say short phrase; short phrase")]
+            (4, None), (5, ""), (6, "say short phrase; short phrase"),
+            (7, "é “ñandú” Short, phrase – ação")]
     items = [("a", item), ("b", "short phrase"), ("c", None), (None, "nothing here"), ("a", item)]
     found = find_leaks(spark.createDataFrame(docs, "doc_id int, text string"), spark.createDataFrame(items, "item_id string, text string"), block_bytes=block)
     got = {r.doc_id: r for r in cut_leaks(found).collect()}
     spans = {i: [(s.start, s.end) for s in r.leaks.spans] for i, r in got.items()}
-    assert spans == {1: [(1, 13)], 2: [(0, 10)], 3: [], 4: [], 5: [], 6: [(1, 5)]}
+    assert spans == {1: [(1, 13)], 2: [(0, 10)], 3: [], 4: [], 5: [], 6: [(1, 5)], 7: [(2, 4)]}
     assert [sorted(set(got[i].leaks["items"])) for i in (1, 6, 3)] == [["a"], ["b"], []]
-    assert [got[i].text for i in (1, 3, 4, 5)] == ["Intro. . Outro", "one two three", None, ""]
+    assert [got[i].text for i in (1, 3, 4, 5, 7)] == ["Intro. . Outro", "one two three", None, "", "é “ñandú”  – ação"]
 
 
 def test_toxicity_finds_documents_and_sentences(spark):
