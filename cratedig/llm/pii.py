@@ -32,9 +32,12 @@ _NAMES = "|".join(" ".join(GIVEN_NAMES.values()).split())
 _SURNAME = r"\p{Lu}[\p{Ll}]+(?:-\p{Lu}\p{Ll}+)?"
 _SECRET = r"(?i:token|password|passwd|secret|api[_-]?key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?"
 
+#: From this attempt on, surrogates grow, as a value with few letters and digits has few of its own length.
+_GROW_AT = 8
+
 #: What counts as personal data, in order of preference where two could begin at one place.
 PATTERNS = {
-    "secret": _SECRET + r"[A-Za-z0-9_/+.-]{8,}",
+    "secret": _SECRET + r"(?=[_/+.-]*+[A-Za-z0-9])[A-Za-z0-9_/+.-]{8,}",  # a line to fill in is no credential
     "email": r"[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\d|\.\d)",
     "phone": r"\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,3}(?!\d)",
@@ -93,7 +96,8 @@ def _luhn(digits: Column) -> Column:
 
 
 def _surrogate(value: Column, key: str, attempt: int) -> Column:
-    """One draw of a replacement for a value (not a given name)."""
+    """One draw of a replacement for a value (not a given name). Late attempts
+    add digits to values of any length."""
     draws = _draws(value, key, attempt)
     scrambled = _scramble(value, draws)
     kept = F.regexp_extract(value, r"^(?:\+\d{1,3}(?=[ (-])|[A-Z]{2}(?=\d\d)|\d(?=[\d -]{15,18}$))", 0)  # country or card issuer
@@ -103,7 +107,8 @@ def _surrogate(value: Column, key: str, attempt: int) -> Column:
     card = value.rlike(f"^(?:{PATTERNS['card']})$")
     valid = card & (_luhn(F.regexp_replace(value, "[^0-9]", "")) == 0)
     octets = F.array_join(F.transform(F.slice(draws, 1, 4), lambda d: (d % 254 + 1).cast("string")), ".")
-    mail = F.concat(F.substring_index(scrambled, "@", 1), F.lit("@mail"), F.element_at(draws, 64).cast("string"), F.lit(".example.net"))
+    more = F.array_join(F.transform(F.slice(draws, 33, 2 * max(0, attempt - _GROW_AT + 1)), lambda d: (d % 10).cast("string")), "")
+    mail = F.concat(F.substring_index(scrambled, "@", 1), F.lit("@mail"), F.element_at(draws, 64).cast("string"), more, F.lit(".example.net"))
     syllables = lambda letters, vowels: F.initcap(F.array_join(F.transform(
         F.slice(draws, 1, 4 + attempt), lambda d: F.concat(F.substr(F.lit(letters), d % len(letters) + 1, F.lit(1)),
                                                            F.substr(F.lit(vowels), F.floor(d / 16).cast("int") % len(vowels) + 1, F.lit(1)))), ""))
@@ -112,7 +117,7 @@ def _surrogate(value: Column, key: str, attempt: int) -> Column:
             .when(valid, F.concat(F.left(shaped, F.length(shaped) - 1), check.cast("string")))
             .when(value.rlike(r"^\p{Lu}\p{Ll}+(-\p{Lu}\p{Ll}+)?$"),
                   F.when(value.rlike(r"\p{IsCyrillic}"), syllables("бвгдзклмнпрст", "аеиоу")).otherwise(syllables("bdfgklmnprstvz", "aeiou")))
-            .otherwise(shaped))
+            .otherwise(F.concat(shaped, more)))
 
 
 def _given_names(key: str) -> dict[str, str]:

@@ -96,6 +96,16 @@ def test_surrogates(spark):
     assert name and name[1] == name[2] and all_text.count(name[3]) == 2
 
 
+def test_surrogates_of_values_with_few_letters_or_digits(spark):
+    """Made-up form fields and credentials: lines to fill in stay, and values
+    that take up all the surrogates of their length get longer ones."""
+    blank = ["Password: ________", "token = --------"]
+    full = [f"token = _______{i}" for i in range(10)]
+    docs = spark.createDataFrame([(t,) for t in blank + full], "text string")
+    got = [r.text for r in replace_personal_data(docs, "key").collect()]
+    assert set(blank) <= set(got) and len(set(got)) == 12 and not set(full) & set(got)
+
+
 def test_shards_match_the_mixture(spark):
     rows = [(i, "big" if i % 3 else f"s{i % 5}", i) for i in range(1000)] + [(None, None, 1), (5, "big", 5), (5, "big", 5)]
     got = interleave_shards(spark.createDataFrame(rows, "doc_id int, source string, slot int"), 7).collect()
