@@ -51,7 +51,7 @@ PATTERNS = {
 #: Nothing begins inside a word, which spares most characters of a text the list of patterns.
 ANY = r"(?<![A-Za-z0-9])(?:" + "|".join(PATTERNS.values()) + ")"
 #: Every match has one of these: a digit, an at or equals sign or colon, or two capitalised words in a row. Quick to look for.
-_HINTS = ("[0-9@=:]", r"[A-ZÀ-ÞА-Я][a-zà-ÿа-я]+\.? [A-ZÀ-ÞА-Я]")
+_HINTS = ("[0-9@=:]", r"\p{Lu}\p{Ll}+\.? \p{Lu}")
 
 
 def _units(found: Column) -> Column:

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from cratedig.llm.chat import fold_events, format_conversations, read_conversations
 from cratedig.llm.decontaminate import cut_leaks, find_leaks
 from cratedig.llm.packing import pack_documents
-from cratedig.llm.pii import replace_personal_data
+from cratedig.llm.pii import PATTERNS, replace_personal_data
 from cratedig.llm.sharding import interleave_shards
 from cratedig.llm.token_files import read_token_files, write_token_files
 from cratedig.llm.tokens import default_tokenizer
@@ -106,6 +106,24 @@ def test_surrogates_of_values_with_few_letters_or_digits(spark):
     assert set(blank) <= set(got) and len(set(got)) == 12 and not set(full) & set(got)
 
 
+def test_names_in_any_alphabet_are_replaced(spark):
+    """Made-up people, in texts that hold nothing else to replace."""
+    names = ["Anna Šimková", "Mr. Łukasz", "Мария Ёлкина", "Peter Őry-Žák", "Señora Ñuñez"]
+    docs = spark.createDataFrame([(f"we met {n} there",) for n in names], "text string")
+    got = replace_personal_data(docs, "key").collect()
+    assert [r.n_replaced for r in got] == [1] * len(names)
+    assert not any(n.split()[-1] in r.text for n in names for r in got)
+
+
+def test_every_kind_of_personal_data_passes_the_quick_look(spark):
+    """Made-up values, one for each pattern."""
+    values = {"secret": "token=abcd1234", "email": "a@b.example", "ip": "10.1.2.3", "phone": "+49 30 1234 5678", "card": "4539 1488 0343 6467",
+              "ssn": "123-45-6789", "iban": "DE89 3704 0044 0532 0130 00", "name": "Frau Őry"}
+    assert values.keys() == PATTERNS.keys()
+    docs = spark.createDataFrame([(t,) for t in values.values()], "text string")
+    assert [r.n_replaced for r in replace_personal_data(docs, "key").collect()] == [1] * len(values)
+
+
 def test_shards_match_the_mixture(spark):
     rows = [(i, "big" if i % 3 else f"s{i % 5}", i) for i in range(1000)] + [(None, None, 1), (5, "big", 5), (5, "big", 5)]
     got = interleave_shards(spark.createDataFrame(rows, "doc_id int, source string, slot int"), 7).collect()
