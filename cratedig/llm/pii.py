@@ -32,6 +32,11 @@ _NAMES = "|".join(" ".join(GIVEN_NAMES.values()).split())
 _SURNAME = r"\p{Lu}[\p{Ll}]+(?:-\p{Lu}\p{Ll}+)?"
 _SECRET = r"(?i:token|password|passwd|secret|api[_-]?key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?"
 
+#: Phone numbers without a country code: an area code in brackets, three groups as in North America, or a leading 0 and 9 to 12 digits that are no date.
+_NATIONAL = (r"\((?:0\d{1,4}|\d{2,3})\)[ -]?\d{3,5}[ .-]?\d{3,4}(?![ .-]?\d)"
+             r"|(?<!\d[ .-])(?:(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}(?![ .-]?\d)"
+             r"|(?!\d\d[ /-]\d\d[ /-](?:19|20)\d\d(?!\d))(?=0(?:[ /-]?\d){8,11}(?![ /-]?\d))0\d{1,4}(?:[ /-]\d{2,8})+)")
+
 #: From this attempt on, surrogates grow, as a value with few letters and digits has few of its own length.
 _GROW_AT = 8
 
@@ -40,7 +45,7 @@ PATTERNS = {
     "secret": _SECRET + r"(?=[_/+.-]*+[A-Za-z0-9])[A-Za-z0-9_/+.-]{8,}",  # a line to fill in is no credential
     "email": r"[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\d|\.\d)",
-    "phone": r"\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,3}(?!\d)",
+    "phone": r"\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,3}(?!\d)|" + _NATIONAL,
     "card": r"(?<!\d)\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
@@ -100,7 +105,7 @@ def _surrogate(value: Column, key: str, attempt: int) -> Column:
     add digits to values of any length."""
     draws = _draws(value, key, attempt)
     scrambled = _scramble(value, draws)
-    kept = F.regexp_extract(value, r"^(?:\+\d{1,3}(?=[ (-])|[A-Z]{2}(?=\d\d)|\d(?=[\d -]{15,18}$))", 0)  # country or card issuer
+    kept = F.regexp_extract(value, r"^(?:\+\d{1,3}(?=[ (-])|\(?0(?=\d{1,4}[) /-][\d /-]+$)|[A-Z]{2}(?=\d\d)|\d(?=[\d -]{15,18}$))", 0)  # country, trunk 0 or card issuer
     shaped = F.concat(kept, F.substr(scrambled, F.length(kept) + 1))
     plain = F.regexp_replace(shaped, "[^0-9]", "")
     check = (10 - _luhn(F.concat(F.left(plain, F.lit(15)), F.lit("0")))) % 10

@@ -124,6 +124,19 @@ def test_every_kind_of_personal_data_passes_the_quick_look(spark):
     assert [r.n_replaced for r in replace_personal_data(docs, "key").collect()] == [1] * len(values)
 
 
+def test_national_phone_numbers_are_replaced(spark):
+    """Made-up numbers, and other figures that stay."""
+    phones = ["(286) 555-5136", "286-555-5136", "286.555.5136", "1-286-555-5136", "030 1234567", "089/1234567", "(030) 123 4567", "(030) 1234567",
+              "06 12 34 56 78", "020 7946 0958", "(11) 98765-4321"]
+    other = ["01-02-2024", "01/02/2024 10 people", "(2019) 123-145", "2024-01-02", "1 000 000 000", "01 02 03 04 05 06 07 08 09 10", "978-3-16-148410-0"]
+    docs = spark.createDataFrame([(t, f"call {t}, or not") for t in phones + other], "value string, text string")
+    got = {r.value: r for r in replace_personal_data(docs, "key").collect()}
+    assert [p for p in phones if got[p].n_replaced != 1 or p in got[p].text] == []
+    assert [o for o in other if got[o].n_replaced] == []
+    shape = lambda text: re.sub(r"\d", "0", text)
+    assert all(shape(got[p].text) == shape(f"call {p}, or not") for p in phones)
+
+
 def test_shards_match_the_mixture(spark):
     rows = [(i, "big" if i % 3 else f"s{i % 5}", i) for i in range(1000)] + [(None, None, 1), (5, "big", 5), (5, "big", 5)]
     got = interleave_shards(spark.createDataFrame(rows, "doc_id int, source string, slot int"), 7).collect()
