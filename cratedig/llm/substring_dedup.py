@@ -46,30 +46,47 @@ class _Powers:
 _POWERS = _Powers()
 
 
-def _anchors(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The anchor of each window, and the hashes of all runs of _GRAM words."""
+def _run_hashes(words: list[bytes], *lengths: int) -> list[np.ndarray]:
+    """For each length, the hashes of all runs of so many words."""
     text = np.frombuffer(b" ".join(words), np.uint8)
     _POWERS.reach(len(text))
     ends = np.append(np.flatnonzero(text == 32), len(text))
     starts = np.concatenate(([0], ends[:-1] + 1))
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((text.astype(np.uint64) + np.uint64(1)) * _POWERS.up[:len(text)])))
-    first = starts[:len(words) - _GRAM + 1]
-    grams = (sums[ends[_GRAM - 1:]] - sums[first]) * _POWERS.down[first]
-    grams ^= grams >> np.uint64(32)
-    grams *= np.uint64(0xD6E8FEB86659FD93)
-    grams ^= grams >> np.uint64(32)
-    least, covered, width = grams, 1, window - _GRAM + 1
+    found = []
+    for length in lengths:
+        first = starts[:len(words) - length + 1]
+        runs = (sums[ends[length - 1:]] - sums[first]) * _POWERS.down[first]
+        runs ^= runs >> np.uint64(32)
+        runs *= np.uint64(0xD6E8FEB86659FD93)
+        runs ^= runs >> np.uint64(32)
+        found.append(runs)
+    return found
+
+
+def _anchors(words: list[bytes], window: int) -> np.ndarray:
+    """The anchor of each window."""
+    least, covered, width = _run_hashes(words, _GRAM)[0], 1, window - _GRAM + 1
     while covered < width:
         step = min(covered, width - covered)
         least = np.minimum(least[:-step], least[step:])
         covered += step
-    return least.view(np.int64), grams.view(np.int64)
+    return least.view(np.int64)
+
+
+def _shards(words: list[bytes], window: int, crowded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The anchor of each window and the shard it goes to: that of its anchor,
+    or for crowded anchors one that only equal windows share."""
+    least = _anchors(words, window)
+    if not len(crowded):
+        return least, least
+    return least, np.where(np.isin(least, crowded), _run_hashes(words, window)[0].view(np.int64), least)
 
 
 def _list_anchors(window: int):
     def anchors(texts: pa.Array) -> pa.Array:
         split = ((text or b"").split() for text in texts.cast(pa.binary()).to_pylist())
-        found = [np.unique(_anchors(words, window)[0]) if len(words) >= window else np.zeros(0, np.int64) for words in split]
+        found = [np.unique(_anchors(words, window)) if len(words) >= window else np.zeros(0, np.int64) for words in split]
         offsets = np.cumsum([0, *map(len, found)])
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(found) if found else [], pa.int64()))
 
@@ -84,9 +101,7 @@ def _cut_segments(window: int):
         out = []
         for text, anchors, many in zip(texts.cast(pa.binary()).to_pylist(), shared, crowded):
             words = text.split()
-            least, grams = _anchors(words, window)
-            many = many.values.to_numpy()
-            key = np.where(np.isin(least, many), least ^ grams[:len(least)], least) if len(many) else least
+            least, key = _shards(words, window, many.values.to_numpy())
             edges = np.concatenate(([0], np.flatnonzero(np.diff(key)) + 1, [len(key)]))
             kept = np.isin(least[edges[:-1]], anchors.values.to_numpy())
             out.append([{"shard": int(key[a]), "start": int(a), "words": b" ".join(words[a:b + window - 1]).decode()}

@@ -3,8 +3,10 @@
 import random
 
 import numpy as np
+import pytest
 import xxhash
 
+from cratedig.llm import substring_dedup
 from cratedig.llm.components import connected_components
 from cratedig.llm.embedding_dedup import group_vectors
 from cratedig.llm.fm_index import FIRST_WORD, FMIndex
@@ -33,7 +35,20 @@ def _smallest_reachable(near, ids):
         label = new
 
 
-def test_passages_of_earlier_documents_are_removed(spark):
+def test_windows_of_a_crowded_anchor_only_meet_their_equals():
+    draw = random.Random(6)
+    passage, windows, shards = draw.choices(range(900), k=70), [], []
+    for _ in range(20):
+        words = [b"w%d" % i for i in passage + draw.choices(range(900), k=60)]
+        crowded = np.unique(substring_dedup._anchors(words, 50))
+        shards += substring_dedup._shards(words, 50, crowded)[1].tolist()
+        windows += [tuple(words[i:i + 50]) for i in range(len(words) - 49)]
+    assert len(set(windows)) == len(set(shards)) == len(set(zip(windows, shards))) < len(windows)
+
+
+@pytest.mark.parametrize("crowded", [1, 20_000])
+def test_passages_of_earlier_documents_are_removed(spark, monkeypatch, crowded):
+    monkeypatch.setattr(substring_dedup, "_CROWDED", crowded)
     rows = _texts()
     table = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id bigint, text string, kept string")
     got = {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in remove_repeats(table).collect()}
