@@ -2,9 +2,11 @@
 
 Only whole documents are labelled, but a few sentences make a document toxic.
 A document is a bag of sentences: it is toxic unless every sentence is
-harmless, P = 1 - prod(1 - p_sentence) (noisy-or), and p is a logistic model of
-the character n-grams of the sentence's words. The document labels train the
-sentence model through that formula, so it can say which sentences offend.
+harmless (noisy-or), and p is a logistic model of the character n-grams of the
+sentence's words. A sentence without telling n-grams has the base rate p0, which
+counts once a document, so that long texts are not toxic by their length:
+1 - P = (1 - p0) * prod((1 - p_sentence) / (1 - p0)). The document labels train
+the sentence model through that formula, so it can say which sentences offend.
 """
 
 from __future__ import annotations
@@ -83,7 +85,9 @@ class ToxicityModel:
             if len(self._words) > _KEPT_WORDS:
                 self._words.clear()
             found = self._sentences(text) if text else np.zeros(0)
-            score = float(-np.expm1(np.log1p(-np.minimum(found, 1 - 1e-9)).sum()))
+            base = np.log1p(-1 / (1 + np.exp(-self.bias)))
+            harmless = np.log1p(-np.minimum(found, 1 - 1e-9)) - base
+            score = float(-np.expm1(harmless.sum() + base)) if len(found) else 0.0
             spans = []
             if score >= self.flag_at:
                 for m in _SENTENCE.finditer(text):
@@ -117,8 +121,8 @@ def fit(texts: list[bytes], toxic: np.ndarray, weight: np.ndarray) -> ToxicityMo
             known[word] = found
     del seen, count
 
-    # Sentences with telling n-grams one by one; of the others, only their number in each document.
-    rows, columns, owner, plain = array("i"), array("i"), array("i"), np.zeros(len(texts))
+    # Only sentences with telling n-grams; the others change nothing.
+    rows, columns, owner = array("i"), array("i"), array("i")
     for document, text in enumerate(texts):
         for part in _SENTENCE.findall(text.lower()):
             found = [c for word in known.keys() & _TOKEN.findall(part) for c in known[word]]
@@ -126,9 +130,8 @@ def fit(texts: list[bytes], toxic: np.ndarray, weight: np.ndarray) -> ToxicityMo
                 rows.extend([len(owner)] * len(found))
                 columns.extend(found)
                 owner.append(document)
-            else:
-                plain[document] += 1
     rows, columns, owner = (np.array(x, np.int64) for x in (rows, columns, owner))
+    plain = 1 - np.bincount(owner, minlength=len(texts))  # how often the base rate is still to count, or was counted too often
     w, bias = np.zeros(int(telling.sum())), -6.0
     moment, square = np.zeros(len(w) + 1), np.zeros(len(w) + 1)
     for step in range(1, _STEPS + 1):

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -16,7 +17,7 @@ from cratedig.llm.pii import PATTERNS, replace_personal_data
 from cratedig.llm.sharding import interleave_shards
 from cratedig.llm.token_files import read_token_files, write_token_files
 from cratedig.llm.tokens import default_tokenizer
-from cratedig.llm.toxicity import score_toxicity, train_toxicity
+from cratedig.llm.toxicity import fit, score_toxicity, train_toxicity
 
 ODD = [None, "", " ", "  two  spaces \n\n x ", "a  b's it's", "<|endoftext|> end", "x" * 5000, "tab\tand\r\nline", "É²3 ½ 漢字。", "no. stop!\nNew line. " * 400]
 
@@ -81,6 +82,17 @@ def test_toxicity_finds_documents_and_sentences(spark):
     assert score_toxicity(docs, train_toxicity(docs, labels.limit(0))).filter("toxicity.score > 0.01").count() == 0
 
 
+def test_long_clean_texts_are_not_toxic():
+    """Made-up insults; a third of the toxic texts holds none, which gives a base rate."""
+    draw = np.random.default_rng(4)
+    clean = lambda n: b". ".join(b" ".join(draw.choice([b"kara", b"loso", b"mivi", b"neden", b"tupol"], 5)) for _ in range(n))
+    toxic = np.arange(400) % 4 == 0
+    texts = [clean(9) + b". you grobnik" * bool(t and i % 12) for i, t in enumerate(toxic)]
+    model = fit(texts, toxic.astype(float), np.ones(400))
+    short, long, bad = (r["score"] for r in model.score(pa.array([clean(1), clean(100_000), clean(9) + b". you grobnik"])).to_pylist())
+    assert abs(long - short) < 1e-6 and long < 0.3 < bad
+
+
 def test_surrogates(spark):
     texts = ["Ask Frau Anna Weber or Mr. Weber at anna.w@corp.example, +49 30 1234 5678.", "Weber? anna.w@corp.example! 10.1.2.3 and 4539148803436467",
              'token = "0a1b2c3d4e5f6789"', "nothing private, version 4.0 of 2024", None, ""]
