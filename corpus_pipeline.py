@@ -32,9 +32,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    repeated = group_near_duplicates(docs).where("component_id < doc_id").select("doc_id")
-    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    """One row of each near-duplicate group: that with the smallest id, then by
+    a hash of the text. Texts are grouped whatever their ids, so rows without an
+    id or with a repeated one count like any other."""
+    keyed = docs.withColumn("_key", F.xxhash64("text"))
+    groups = group_near_duplicates(keyed, doc_id="_key").select(F.col("doc_id").alias("_key"), "component_id").distinct()
+    texts = keyed.groupBy("_key").agg(F.min("doc_id").alias("id"))
+    first = texts.join(groups, "_key").groupBy("component_id").agg(F.min(F.struct(F.isnull("id").alias("no_id"), "id", "_key")).alias("first"))
+    first = first.select("first.id", F.col("first._key").alias("first_key"))
+    kept = keyed.join(first, (F.col("_key") == F.col("first_key")) & F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
+    return kept.dropDuplicates(["_key", "doc_id"]).select(docs.columns)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from corpus_pipeline import drop_near_duplicates
 from cratedig.llm import substring_dedup
 from cratedig.llm.components import connected_components
 from cratedig.llm.embedding_dedup import group_vectors
@@ -78,6 +79,13 @@ def test_fingerprints_and_groups(spark):
     assert got == {i: (p, groups[i]) for (i, _), p in zip(rows, prints)}
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    a, b, c, d = (" ".join(random.Random(i).choices([f"w{n}" for n in range(300)], k=80)) for i in range(4))
+    rows = [(1, a), (1, a), (None, a), (2, b), (3, a), (3, c), (None, d), (None, d), (5, b)]
+    got = drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "").collect()
+    assert sorted(map(tuple, got), key=str) == sorted([(1, a), (2, b), (3, c), (None, d)], key=str)
+
+
 def test_vectors_are_linked_by_cosine(spark):
     draw = np.random.default_rng(3)
     centres = draw.normal(size=(40, 32))
