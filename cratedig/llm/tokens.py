@@ -32,55 +32,63 @@ def default_tokenizer() -> str:
 class _Vocabulary:
     """A tokenizers file and the ids, as bytes, of pieces seen before."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, plain: bool):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # control strings in a text are ordinary text
+        self.tokenizer.encode_special_tokens = plain
+        self.special = [] if plain else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
         words = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
         self.spaced = np.array([word.startswith("Ġ") for word in words])  # a byte-level vocabulary writes a space so
 
-    def _encode(self, text: str) -> np.ndarray:
+    def encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
 
     def learn(self, pieces: set[str]) -> None:
         """Encode new pieces: those with no space but the one at their cut
         together, since that space shows where each begins."""
         single = [p for p in pieces if " " not in p]
-        ids = self._encode("".join([" " + p for p in single]))
+        ids = self.encode("".join([" " + p for p in single]))
         raw, starts = ids.tobytes(), (4 * np.flatnonzero(self.spaced[ids])).tolist()
         if len(starts) == len(single):
             self.known.update(zip(single, map(raw.__getitem__, map(slice, starts, [*starts[1:], len(raw)]))))
         for piece in pieces.difference(self.known):
-            self.known[piece] = self._encode(piece[1:] if piece[0] == " " else " " + piece).tobytes()
+            self.known[piece] = self.encode(piece[1:] if piece[0] == " " else " " + piece).tobytes()
 
 
 _vocabulary = lru_cache(2)(_Vocabulary)
 
 
 class TokenCoder:
-    """Encodes texts with a tokenizers file, loaded once in each process."""
-
-    def __init__(self, path: str):
-        self.path = path
-
-    def encode(self, texts: pa.Array, end_id: int) -> list[np.ndarray]:
-        """Ids of each text, then `end_id`; a null text counts as empty."""
-        vocabulary, end = _vocabulary(self.path), np.int32(end_id).tobytes()
-        known = vocabulary.known
-        split = [_pieces(text) if text else [] for text in texts.to_pylist()]
-        new = set().union(*split).difference(known)
+    """Encodes texts with a tokenizers file, loaded once in each process.
+
+    A control string of the vocabulary that stands in a text gives its own id,
+    as the tokenizers library does by default; with `plain` it is ordinary text."""
+
+    def __init__(self, path: str, plain: bool = False):
+        self.path, self.plain = path, plain
+
+    def encode(self, texts: pa.Array, end_id: int | None = None) -> list[np.ndarray]:
+        """Ids of each text, then `end_id` if there is one; a null text counts as empty."""
+        vocabulary = _vocabulary(self.path, self.plain)
+        end = b"" if end_id is None else np.int32(end_id).tobytes()
+        texts = [text or "" for text in texts.to_pylist()]
+        whole = {i for i, text in enumerate(texts) if any(map(text.__contains__, vocabulary.special))}
+        split = [[] if i in whole or not text else _pieces(text) for i, text in enumerate(texts)]
+        new = set().union(*split).difference(vocabulary.known)
         vocabulary.learn(new)
-        out = [np.frombuffer(b"".join([*map(known.__getitem__, pieces), end]), np.int32) for pieces in split]
-        if len(known) > _KEPT_PIECES:
+        out = [np.frombuffer(b"".join([*map(vocabulary.known.__getitem__, pieces), end]), np.int32) for pieces in split]
+        for i in whole:
+            out[i] = np.concatenate((vocabulary.encode(texts[i]), out[i]))
+        if len(vocabulary.known) > _KEPT_PIECES:
             for piece in new:
-                del known[piece]
+                del vocabulary.known[piece]
         return out
 
     def sentence_ends(self) -> np.ndarray:
         """For each id, whether its text ends a sentence or a line."""
-        tokenizer = _vocabulary(self.path).tokenizer
+        tokenizer = _vocabulary(self.path, self.plain).tokenizer
         texts = tokenizer.decode_batch([[i] for i in range(tokenizer.get_vocab_size())])
         return np.array([text.rstrip(" ").endswith((".", "!", "?", "\n")) for text in texts])

@@ -19,13 +19,12 @@ from cratedig.llm.token_files import read_token_files, write_token_files
 from cratedig.llm.tokens import default_tokenizer
 from cratedig.llm.toxicity import fit, score_toxicity, train_toxicity
 
-ODD = [None, "", " ", "  two  spaces \n\n x ", "a  b's it's", "<|endoftext|> end", "x" * 5000, "tab\tand\r\nline", "É²3 ½ 漢字。", "no. stop!\nNew line. " * 400]
+ODD = [None, "", " ", "  two  spaces \n\n x ", "a  b's it's", "a  <|endoftext|> end", "x" * 5000, "tab\tand\r\nline", "É²3 ½ 漢字。", "no. stop!\nNew line. " * 400]
 
 
 @pytest.fixture(scope="module")
 def tokenizer():
     known = Tokenizer.from_file(default_tokenizer())
-    known.encode_special_tokens = True
     return lambda text: known.encode(text or "", add_special_tokens=False).ids
 
 
