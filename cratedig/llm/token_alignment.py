@@ -29,6 +29,8 @@ from cratedig.session import new_work_dir
 _SPACE = "▁"
 #: Ids of the second vocabulary are below this; a pair of ids is a * _PAIR + b.
 _PAIR = 1 << 20
+#: A group with more links than this is counted by its distinct ids.
+_LARGE = 64
 _NUMBERS = ("n_a", "n_b", "n_groups", "n_links")
 _ALIGNED = pa.schema([
     ("batch", pa.int64()), *((n, pa.int64()) for n in _NUMBERS), ("groups_sha256", pa.string()),
@@ -128,10 +130,31 @@ def _digests(a: pa.Table, b: pa.Table, pair: _Pair, rows: int) -> list[str]:
     return [hashlib.sha256(data[start:end]).hexdigest() if end > start else "" for start, end in zip(at, at[1:])]
 
 
-def _lists(table: pa.Table, column: str, rows: int) -> pa.ListArray:
-    """A column of a table sorted by `doc`, as one list a document."""
-    offsets = np.searchsorted(table["doc"].to_numpy(), np.arange(rows + 1))
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), table[column].combine_chunks())
+def _repeats(group: np.ndarray, ids: np.ndarray, large: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens as (group, id, times), equal ids of a large group as one."""
+    times = np.ones(len(group), np.int64)
+    if large.any():
+        many = large[group]
+        key, count = np.unique(group[many] * _PAIR + ids[many], return_counts=True)
+        group, ids = np.append(group[~many], key // _PAIR), np.append(ids[~many], key % _PAIR)
+        order = np.argsort(group, kind="stable")
+        group, ids, times = group[order], ids[order], np.append(times[~many], count)[order]
+    return group, ids.astype(np.int64), times
+
+
+def _links(a: pa.Table, b: pa.Table, groups: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All links as (group, pair of ids, times), in order of the groups."""
+    size = lambda group: np.bincount(group, minlength=groups)
+    ga, gb = a["group"].to_numpy(), b["group"].to_numpy()
+    large = size(ga) * size(gb) > _LARGE
+    ga, ia, na = _repeats(ga, a["id"].to_numpy(), large)
+    gb, ib, nb = _repeats(gb, b["id"].to_numpy(), large)
+    partners = size(gb)
+    left = np.repeat(np.arange(len(ga)), partners[ga])
+    # Each token of A meets the tokens of B in its group, which stand together.
+    begin = (np.cumsum(partners) - partners)[ga] - (np.cumsum(partners[ga]) - partners[ga])
+    right = np.arange(len(left)) + begin[left]
+    return ga[left], ia[left] * _PAIR + ib[right], na[left] * nb[right]
 
 
 def align_batch(texts: pa.Array, pair: _Pair) -> dict[str, pa.Array]:
@@ -141,24 +164,26 @@ def align_batch(texts: pa.Array, pair: _Pair) -> dict[str, pa.Array]:
     rows = len(texts)
     ids_a, ids_b = pair.encode(texts)
     a, b = _tokens(ids_a, pair.a), _tokens(ids_b, pair.b)
-    shared = a.select(["doc", "end"]).join(b.select(["end"]), "end", join_type="inner", use_threads=False)
-    cuts = np.sort(shared["end"].to_numpy())
+    shared = a.select(["doc", "end"]).join(b.select(["end"]), "end", join_type="inner", use_threads=False).sort_by("end")
+    cuts, doc_of = shared["end"].to_numpy(), shared["doc"].to_numpy()
     a, b = (t.append_column("group", pa.array(np.searchsorted(cuts, t["end"].to_numpy()))) for t in (a, b))
-    times = [t.group_by(["group", "doc", "id"], use_threads=False).aggregate([([], "count_all")]) for t in (a, b)]
-    links = times[0].join(times[1].drop(["doc"]), "group", join_type="inner", right_suffix="_b", use_threads=False)
-    links = pa.table({"doc": links["doc"], "n": pc.multiply(links["count_all"], links["count_all_b"]),
-                      "pair": pc.add(pc.multiply(links["id"].cast(pa.int64()), _PAIR), links["id_b"].cast(pa.int64()))})
-    links = links.group_by(["doc", "pair"], use_threads=False).aggregate([("n", "sum")]).sort_by("doc")
-    coded = links["pair"].combine_chunks().dictionary_encode()
-    links = links.append_column("slot", coded.indices)
-    held = np.bincount(coded.indices.to_numpy(), minlength=len(coded.dictionary))
-    n_links = np.bincount(links["doc"].to_numpy(), links["n_sum"].to_numpy(), rows).astype(np.int64)
+    group, pairs, times = _links(a, b, len(cuts))
+    coded = pa.array(pairs).dictionary_encode()
+    # One number for document and pair; equal ones are a document's repeated links.
+    known = max(len(coded.dictionary), 1)
+    links = pa.table({"key": doc_of[group].astype(np.int64) * known + coded.indices.to_numpy(), "n": times})
+    links = links.group_by("key", use_threads=False).aggregate([("n", "sum")]).sort_by("key")
+    doc, slot = np.divmod(links["key"].to_numpy(), known)
+    offsets = pa.array(np.searchsorted(doc, np.arange(rows + 1)), pa.int32())
+    held = np.bincount(slot, minlength=len(coded.dictionary))
     first = lambda values: pa.array([values if i == 0 else None for i in range(rows)], pa.list_(pa.int64()))
     return {
         "n_a": pc.list_value_length(ids_a).cast(pa.int64()), "n_b": pc.list_value_length(ids_b).cast(pa.int64()),
-        "n_groups": pa.array(np.bincount(shared["doc"].to_numpy(), minlength=rows)), "n_links": pa.array(n_links),
-        "groups_sha256": pa.array(_digests(a, b, pair, rows)), "slots": _lists(links, "slot", rows),
-        "times": _lists(links, "n_sum", rows), "pairs": first(coded.dictionary.to_numpy()), "docs": first(held)}
+        "n_groups": pa.array(np.bincount(doc_of, minlength=rows)),
+        "n_links": pa.array(np.bincount(doc, links["n_sum"].to_numpy(), rows).astype(np.int64)),
+        "groups_sha256": pa.array(_digests(a, b, pair, rows)), "slots": pa.ListArray.from_arrays(offsets, pa.array(slot, pa.int32())),
+        "times": pa.ListArray.from_arrays(offsets, links["n_sum"].combine_chunks()),
+        "pairs": first(coded.dictionary.to_numpy()), "docs": first(held)}
 
 
 def _score(docs: pa.Table, counts: pa.Table) -> pa.Table:
