@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 from cratedig.functions.text import normalize_title, strip_edition
 from cratedig.operators import catalog as C
 from cratedig.operators import releases as RL
+from cratedig.operators.blocking import resolve_by_names
+from cratedig.operators.recordings import link_recordings as linked_tracks
+from cratedig.operators.related import related_artists
+from cratedig.operators.sampling import stratified_sample
 from cratedig.session import new_work_dir, stage
 from cratedig.sources.files import read_exact_csv, write_exact_csv
 from cratedig.sources.sinks import append_snapshot, write_csv, write_csv_jsonl
@@ -210,6 +214,31 @@ def curate_discography(
     return curated
 
 
+def link_recordings(spark: SparkSession, root: str) -> DataFrame:
+    """Which tracks are the same recording, by ISRC or by artist, title and year."""
+    return linked_tracks(flatten_tracks(spark, root), _t(spark, root, "albums"))
+
+
+def resolve_seed_artists_blocking(spark: SparkSession, root: str, min_score: float = 60.0) -> DataFrame:
+    """Most similar artist for each seed from the artists table alone, for
+    seeds that the search service had no hits for."""
+    return resolve_by_names(_t(spark, root, "seeds"), flatten_artists(spark, root), min_score)
+
+
+def related_seed_artists(spark: SparkSession, root: str, limit: int = 20) -> DataFrame:
+    """The artists most often credited together with each resolved seed artist,
+    to widen the seed list."""
+    return related_artists(resolve_seed_artists(spark, root), _t(spark, root, "albums"), flatten_artists(spark, root), limit)
+
+
+def stratified_catalog_sample(spark: SparkSession, root: str, share: float = 0.1, seed: int = 42) -> DataFrame:
+    """A sample of the release catalog that keeps the share of each year and
+    release type, with weights for estimates."""
+    ids = ("artist_id", "album_id", "track_id")
+    releases = dedup_release_tracks(spark, root).select(*ids, "release_year", "album_type")
+    return stratified_sample(releases, ["release_year", "album_type"], F.concat_ws("|", F.lit(str(seed)), *ids), share)
+
+
 def collect_catalog_snapshot(
     spark: SparkSession, root: str, market: str = "BR", ts: int | None = None,
     out: str | None = None, snapshot: str | None = None,

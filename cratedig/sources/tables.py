@@ -15,6 +15,7 @@ LANDED_TABLES = (
     "corpus_lines",
     "landed_files",
     "run_log",
+    "lyrics",
 )
 
 

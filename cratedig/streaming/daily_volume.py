@@ -3,11 +3,11 @@
 Each micro-batch measures lateness against the watermark left by the batches
 before it (the latest landed_at seen, minus `delay`). Lines behind the
 watermark are written to a side table of late lines; the others are counted
-per day into the batch's own partition of the counts table, together with the
-batch's latest landed_at. Day totals are the sum over batch partitions, so a
-restart or a replayed batch (which rewrites only its own partition) changes
-nothing. With the lateness rule applied per line, a late line is reported
-rather than silently dropped.
+per day into the batch's own partition of the counts table. Day totals are the
+sum over batch partitions. The latest landed_at is carried on from batch to
+batch, so a batch reads one mark only: that of the batch before it. A restart or
+a replayed batch, which rewrites only its own partition, changes nothing. A late
+line is reported rather than silently dropped.
 """
 
 from __future__ import annotations
@@ -16,39 +16,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cratedig.streaming.new_records import _exists
-
-
-def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
+from cratedig.operators.monitoring import utc_day
+from cratedig.streaming.new_records import write_batch
 
 
 def volume_batch(batch: DataFrame, batch_id: int, out: str, delay_seconds: int) -> None:
+    """Count one batch; see the module's text. Batches are numbered from 0."""
     spark = batch.sparkSession
-    counts_path, late_path, marks_path = f"{out}/counts", f"{out}/late", f"{out}/marks"
     lines = batch.select(
         "file", "line_no", "landed_at", (F.octet_length(F.coalesce("line", F.lit(""))) + 1).alias("bytes")
     ).persist()
     try:
-        if _exists(spark, marks_path):
-            prev = spark.read.parquet(marks_path).filter(F.col("batch_id") < batch_id).agg(F.max("max_landed_at"))
-            watermark = prev.select((F.unix_timestamp(F.col(prev.columns[0])) - delay_seconds).alias("w")).scalar()
-        else:
-            watermark = F.lit(None).cast("bigint")
-        late = F.coalesce(F.unix_timestamp("landed_at") < watermark, F.lit(False))
-        _write_partition(lines.filter(late).select("file", "line_no", "landed_at"), late_path, batch_id)
-        on_time = lines.filter(~late)
-        daily = on_time.groupBy(F.to_date("landed_at").alias("day")).agg(
+        mark = F.lit(None).cast("timestamp")
+        if batch_id:
+            before = spark.read.schema("max_landed_at timestamp").parquet(f"{out}/marks/batch_id={batch_id - 1}")
+            mark = before.agg(F.max("max_landed_at")).scalar()
+        late = F.coalesce(F.unix_timestamp("landed_at") < F.unix_timestamp(mark) - delay_seconds, F.lit(False))
+        write_batch(lines.filter(late).select("file", "line_no", "landed_at"), batch_id, f"{out}/late")
+        daily = lines.filter(~late).groupBy(utc_day(F.col("landed_at")).alias("day")).agg(
             F.count(F.lit(1)).alias("lines"), F.sum("bytes").cast("bigint").alias("bytes")
         )
-        _write_partition(daily, counts_path, batch_id)
-        _write_partition(lines.agg(F.max("landed_at").alias("max_landed_at")), marks_path, batch_id)
+        write_batch(daily, batch_id, f"{out}/counts")
+        write_batch(lines.agg(F.greatest(F.max("landed_at"), mark).alias("max_landed_at")), batch_id, f"{out}/marks")
     finally:
         lines.unpersist()
 
