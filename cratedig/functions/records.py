@@ -92,15 +92,15 @@ def json_text(rec: Column, key: str) -> Column:
 
 
 def loose_text(rec: Column, key: str) -> Column:
-    """Text of a field read loosely: absent, null, '', 0, false, [] and {} give
-    NULL; strings stay; other values become their JSON text.
+    """Text of a field read loosely: absent, null, '', 0 and false give NULL;
+    strings stay; other values, empty lists too, become their JSON text.
 
     One cast of the field to string covers every case; only values whose text
-    looks falsy ('false', '0', '[]', ...) also need the type, to keep the
-    strings "false" and "0".
+    looks falsy ('false', '0', ...) also need the type, to keep the strings
+    "false" and "0".
     """
     s = F.try_variant_get(rec, _path(key), "string")
-    looks_falsy = s.rlike(r"^(?:false|-?0(?:\.0+)?(?:E-?0+)?|\[\]|\{\})$")
+    looks_falsy = s.rlike(r"^(?:false|-?0(?:\.0+)?(?:E-?0+)?)$")
     return (
         F.when(s.isNull() | (s == ""), F.lit(None).cast("string"))
         .when(looks_falsy & (field_type(rec, key) != "STRING"), F.lit(None).cast("string"))

@@ -169,18 +169,22 @@ def album_details(albums: DataFrame) -> DataFrame:
     return latest_per_key(albums.withColumnRenamed("id", "album_id"), "album_id", [F.col("fetched_at")])
 
 
+def track_lookup(tracks: DataFrame) -> DataFrame:
+    """ISRC and popularity of each track's latest fetch."""
+    return latest_tracks(tracks).select(
+        F.col("id").alias("track_id"),
+        F.col("external_ids.isrc").alias("track_isrc"),
+        F.col("popularity").alias("track_popularity"),
+    )
+
+
 def enrich_album_tracks(album_tracks: DataFrame, tracks: DataFrame) -> DataFrame:
     """Distinct (album_id, track id) rows with ISRC and popularity of the
     track's latest fetch; misses stay NULL and the row count is unchanged."""
     rows = album_tracks.groupBy("album_id", F.col("id").alias("track_id")).agg(
         F.min("name").alias("track_name")
     )
-    lookup = latest_tracks(tracks).select(
-        F.col("id").alias("track_id"),
-        F.col("external_ids.isrc").alias("track_isrc"),
-        F.col("popularity").alias("track_popularity"),
-    )
-    return rows.join(lookup, "track_id", "left").select(
+    return rows.join(track_lookup(tracks), "track_id", "left").select(
         "album_id", "track_id", "track_name", "track_isrc", "track_popularity"
     )
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cratedig.functions import records as R
+from cratedig.functions.numbers import exact_record, written_json, written_text
 from cratedig.functions.text import trim_all, word_hit
 
 # Portuguese function words that hint at a Portuguese title when found
@@ -124,17 +125,17 @@ def sanitized_sample(records: DataFrame, n: int = 200) -> DataFrame:
     """The first `n` records by (file, line_no) without identifying or working keys.
 
     Returns file, line_no, kept_keys (sorted) and `record`, the sanitized JSON
-    object text.
+    object text with every number as it was written.
     """
     first = records.orderBy("file", "line_no").limit(n)
-    as_map = F.col("rec").cast("map<string,variant>")
+    as_map = exact_record(F.col("line")).cast("map<string,variant>")
     dropped = F.array(*[F.lit(k) for k in SAMPLE_DROPPED_FIELDS])
     kept = F.map_filter(as_map, lambda k, v: ~F.array_contains(dropped, k))
     return first.select(
         "file",
         "line_no",
         F.array_sort(F.map_keys(kept)).alias("kept_keys"),
-        F.to_json(F.to_variant_object(kept)).alias("record"),
+        written_json(F.to_json(F.to_variant_object(kept))).alias("record"),
     )
 
 
@@ -153,20 +154,14 @@ def corpus_funnel(parsed_lines: DataFrame, seeds: DataFrame, min_score: int = 2)
     )
 
 
-def track_id_text(rec: Column) -> Column:
-    """track_id as text: strings as themselves, other values as JSON, NULL when
-    absent or null."""
-    return R.json_text(rec, "track_id")
-
-
 def corpus_diff(accepted: DataFrame) -> DataFrame:
     """Multiset difference of track ids between the accepted corpus and its
-    strict subset, both ways.
+    strict subset, both ways. Ids that are no strings count as their JSON text.
 
     The subset is a filter of the full corpus, so both counts come from one
     grouped pass instead of two `exceptAll` shuffles.
     """
-    counted = accepted.groupBy(track_id_text(F.col("rec")).alias("track_id")).agg(
+    counted = accepted.groupBy(written_text(F.col("rec"), F.col("line"), "track_id").alias("track_id")).agg(
         F.count(F.lit(1)).alias("a"),
         F.count_if(is_strict_portuguese(F.col("rec"))).alias("b"),
     )

@@ -149,13 +149,12 @@ def choose_single_editions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedup_release_tracks(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """All tracks of the winning editions; with `out`, written as CSV."""
-    albums = _t(spark, root, "albums")
-    enriched = enrich_album_tracks(spark, root)
-    stats = RL.release_popularity_stats(enriched)
-    leads = RL.singles_lead_track(albums, _t(spark, root, "album_tracks"))
-    winners = RL.winning_releases(RL.choose_album_editions(albums, stats), RL.choose_single_editions(albums, stats, leads))
-    rows = RL.dedup_release_tracks(winners, albums, _t(spark, root, "album_tracks"), enriched)
+    """All tracks of the winning editions; with `out`, written as CSV. Each
+    landed table is read once."""
+    listings = ("artist_id", "id", "album_group", "name", "album_type", "release_date", "release_date_precision", "total_tracks")
+    albums = stage(_t(spark, root, "albums").select(*listings).distinct())
+    track_rows = stage(RL.album_track_rows(_t(spark, root, "album_tracks"), C.track_lookup(_t(spark, root, "tracks"))))
+    rows = RL.dedup_release_tracks(albums, track_rows)
     if out:
         write_csv(rows, out)
     return rows
@@ -188,9 +187,9 @@ def curate_discography(
     album_tracks = _t(spark, root, "album_tracks")
     resolved = C.resolve_seed_artists(_t(spark, root, "seeds"), _t(spark, root, "search_hits"))
     rows = C.expand_discography(resolved, albums, album_tracks, start, end, market, C.run_stamp(albums, ingestion_ts))
-    enriched = C.enrich_album_tracks(album_tracks, _t(spark, root, "tracks"))
-    rows = rows.join(enriched.select("album_id", "track_id", "track_isrc", "track_popularity"), ["album_id", "track_id"], "left")
     rows = stage(rows)
+    fetched = _t(spark, root, "tracks").join(rows.select(F.col("track_id").alias("id")).distinct(), "id", "left_semi")
+    rows = stage(rows.join(C.track_lookup(fetched), "track_id", "left"))
     stats = RL.release_popularity_stats(rows.select("album_id", "track_popularity"))
     listed = rows.select(
         "artist_id",
@@ -254,12 +253,12 @@ def collect_catalog_snapshot(
         F.lit("warn").alias("_type"), F.col("seed").alias("artist_query"), F.lit(market).alias("market"),
         "warning", stamp.alias("ts"),
     )
-    latest = C.flatten_artists(_t(spark, root, "artists"), market, ts).drop("ts")
-    metas = hits.filter(F.col("found")).select(F.col("seed").alias("artist_query"), "artist_id").join(
-        latest, "artist_id"
-    ).select(
-        F.lit("artist_meta").alias("_type"), "artist_query", "artist_id", "artist_name", "followers",
-        "popularity", "genres", "market", stamp.alias("ts"),
+    # Details come from the latest fetch of the artist, or from the search hit if it was never fetched.
+    details = ("artist_name", "followers", "popularity", "genres")
+    latest = C.flatten_artists(_t(spark, root, "artists"), market, ts).select("artist_id", F.struct(*details).alias("latest"))
+    found = hits.filter(F.col("found")).select(F.col("seed").alias("artist_query"), "artist_id", F.struct(*details).alias("hit"))
+    metas = found.join(latest, "artist_id", "left").withColumn("a", F.coalesce("latest", "hit")).select(
+        F.lit("artist_meta").alias("_type"), "artist_query", "artist_id", "a.*", F.lit(market).alias("market"), stamp.alias("ts"),
     )
     tracks = C.build_track_catalog(hits, albums, _t(spark, root, "album_tracks"), _t(spark, root, "tracks"), market)
     track_rows = tracks.select(

@@ -5,12 +5,12 @@ import inspect
 
 import pytest
 
-from cratedig.plans import catalog_jobs, corpus_jobs, monitoring_jobs, quality_jobs
+from cratedig.plans import catalog_jobs, corpus_jobs, lyrics_jobs, monitoring_jobs, quality_jobs
 
 SKIP = {"run_quality_gate", "run_promotion"}
 JOBS = [
     (name, fn)
-    for mod in (catalog_jobs, corpus_jobs, monitoring_jobs, quality_jobs)
+    for mod in (catalog_jobs, corpus_jobs, lyrics_jobs, monitoring_jobs, quality_jobs)
     for name, fn in inspect.getmembers(mod, inspect.isfunction)
     if fn.__module__ == mod.__name__ and not name.startswith("_") and name not in SKIP
 ]
@@ -33,6 +33,6 @@ def test_pruned_scan(spark, sf001):
         plan = _plan(catalog_jobs.albums_in_year_window(spark, sf001))
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
-    assert "PushedFilters: [IsNotNull(album_group), In(album_group" in plan or "PushedFilters" in plan
+    assert "PushedFilters: [In(album_group, [album,compilation,single])" in plan
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "ReadSchema: struct<artist_id:string,album_group:string,id:string,name:string,album_type:string,release_date:string>" in scan
