@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cratedig.llm.batches import bound_batches
-from cratedig.llm.tokens import TokenCoder, default_tokenizer
+from cratedig.llm.tokens import TokenCoder, byte_alphabet, default_tokenizer
 from cratedig.session import new_work_dir
 
 _SPACE = "▁"
@@ -39,14 +39,6 @@ _ALIGNED_SQL = ("batch bigint, n_a bigint, n_b bigint, n_groups bigint, n_links
                 "slots array<int>, times array<bigint>, pairs array<bigint>, docs array<bigint>")
 
 
-def _byte_alphabet() -> dict[str, int]:
-    """The character that a byte-level vocabulary writes for each byte:
-    printable ones stand for themselves, the others follow from U+0100 on."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [byte for byte in range(256) if byte not in printable]
-    return {chr(byte): byte for byte in printable} | {chr(0x100 + i): byte for i, byte in enumerate(others)}
-
-
 def _piece_bytes(piece: str) -> bytes:
     if len(piece) == 6 and piece.startswith("<0x") and piece.endswith(">"):
         return bytes([int(piece[3:5], 16)])
@@ -69,7 +61,7 @@ class _Pair:
 
         self.coder = TokenCoder(byte_level, plain=True)
         self.model = sentencepiece.SentencePieceProcessor(model_file=pieces)
-        names, alphabet = Tokenizer.from_file(byte_level), _byte_alphabet()
+        names, alphabet = Tokenizer.from_file(byte_level), byte_alphabet()
         words = map(names.id_to_token, range(names.get_vocab_size()))
         self.a = _Side([bytes(map(alphabet.get, w)) if alphabet.keys() >= set(w) else w.encode() for w in words])
         self.b = _Side([_piece_bytes(self.model.id_to_piece(i)) for i in range(self.model.get_piece_size())])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -14,6 +15,9 @@ import pyarrow as pa
 _CUT = re.compile(r" (?=\S)")
 _OTHER_SPACE = re.compile(r" (?!\S)")
 _KEPT_PIECES = 200_000
+_MARKS = ".,!?;:*&$%#"
+#: Up to here, what counts as a letter is the same in all versions of Unicode in use.
+_LAST_LETTER = "\u0530"
 
 
 def _pieces(text: str) -> list[str]:
@@ -29,6 +33,14 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def byte_alphabet() -> dict[str, int]:
+    """The character that a byte-level vocabulary writes for each byte:
+    printable ones stand for themselves, the others follow from U+0100 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [byte for byte in range(256) if byte not in printable]
+    return {chr(byte): byte for byte in printable} | {chr(0x100 + i): byte for i, byte in enumerate(others)}
+
+
 class _Vocabulary:
     """A tokenizers file and the ids, as bytes, of pieces seen before."""
 
@@ -40,22 +52,38 @@ class _Vocabulary:
         self.tokenizer.encode_special_tokens = plain
         self.special = [] if plain else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
-        words = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
-        self.spaced = np.array([word.startswith("Ġ") for word in words])  # a byte-level vocabulary writes a space so
+        self.model = self.tokenizer.model
+        self.spelling = {byte: char for char, byte in byte_alphabet().items()}
+        self.marks = lru_cache(10_000)(lambda marks: self.encode(marks).tobytes())
 
     def encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
 
+    def _word(self, text: str, before: str = "Ġ") -> bytes | None:
+        """Ids of a word of letters, perhaps with marks behind it, after a
+        space (`before`) or not; None for any other text. A vocabulary of this
+        kind joins no letter with a mark, and a word is one unit of byte-pair
+        encoding."""
+        word = text.rstrip(_MARKS)
+        if not word.isalpha() or not (word.isascii() or max(word) < _LAST_LETTER):
+            return None
+        ids = before and self.known.get(word)
+        if not ids:
+            spelled = word if word.isascii() else word.encode().decode("latin-1").translate(self.spelling)
+            ids = array("i", [token.id for token in self.model.tokenize(before + spelled)]).tobytes()
+        return ids if len(word) == len(text) else ids + self.marks(text[len(word):])
+
     def learn(self, pieces: set[str]) -> None:
-        """Encode new pieces: those with no space but the one at their cut
-        together, since that space shows where each begins."""
-        single = [p for p in pieces if " " not in p]
-        ids = self.encode("".join([" " + p for p in single]))
-        raw, starts = ids.tobytes(), (4 * np.flatnonzero(self.spaced[ids])).tolist()
-        if len(starts) == len(single):
-            self.known.update(zip(single, map(raw.__getitem__, map(slice, starts, [*starts[1:], len(raw)]))))
-        for piece in pieces.difference(self.known):
-            self.known[piece] = self.encode(piece[1:] if piece[0] == " " else " " + piece).tobytes()
+        """Encode new pieces: words, two words with a line end between them,
+        and anything else as the tokenizer does it."""
+        for piece in pieces:
+            first, line_end, second = piece.partition("\n")
+            parts = [self._word(first)]
+            if line_end:
+                parts += [self.marks("\n"), self._word(second, before="")]
+            if None in parts:
+                parts = [self.encode(piece[1:] if piece[0] == " " else " " + piece).tobytes()]
+            self.known[piece] = b"".join(parts)
 
 
 _vocabulary = lru_cache(2)(_Vocabulary)
