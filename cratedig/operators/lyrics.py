@@ -112,3 +112,27 @@ def lexical_change(corpus: DataFrame, late_from: int = 2015) -> DataFrame:
     return placed.select(
         "word", "n_early", "n_late", "songs_early", "songs_late", F.try_divide(1000 * F.col("n_early"), "early").alias("rate_early"),
         F.try_divide(1000 * F.col("n_late"), "late").alias("rate_late"), (F.round(score, 3) + 0.0).alias("log_likelihood"))
+
+
+def corpus_coverage(corpus: DataFrame, isrcs: DataFrame, album_tracks: DataFrame, albums: DataFrame, start: int = 2005, end: int = 2025) -> DataFrame:
+    """For each release year and origin (Brazilian by ISRC or not), how many of
+    the catalog's recordings have a song in `corpus`, and the weight that gives
+    the corpus the catalog's shares."""
+    tracks = isrcs.select("track_id").union(album_tracks.select(F.col("id").alias("track_id"))).distinct()
+    recorded = recording_of(tracks, isrcs)
+    sung = recorded.join(corpus.select("track_id"), "track_id", "left_semi").select("recording").distinct().withColumn("sung", F.lit(1))
+    years = release_years(recorded, album_tracks, albums).where(F.col("release_year").between(start, end))
+    origin = F.coalesce(F.startswith(F.col("recording.isrc"), F.lit("BR")), F.lit(False))
+    groups = years.join(sung, "recording", "left").groupBy("release_year", origin.alias("brazilian")).agg(
+        F.count(F.lit(1)).alias("recordings"), F.count("sung").alias("in_corpus"))
+    every = Window.partitionBy()  # two rows a year
+    share = F.col("recordings") / F.sum("recordings").over(every)
+    return groups.select("*", (F.col("in_corpus") / F.col("recordings")).alias("coverage"),
+                         F.try_divide(share, F.try_divide("in_corpus", F.sum("in_corpus").over(every))).alias("weight"))
+
+
+def word_uses(corpus: DataFrame, chosen: tuple[str, ...]) -> DataFrame:
+    """(release_year, words, uses, songs): how many songs of a year have that
+    many words and that many uses of the chosen ones. No text is left in it."""
+    uses = F.size(F.filter(F.flatten("lyric"), lambda word: word.isin(*chosen))).cast("bigint")
+    return corpus.groupBy("release_year", "words", uses.alias("uses")).agg(F.count(F.lit(1)).alias("songs"))
