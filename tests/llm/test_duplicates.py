@@ -9,7 +9,7 @@ import xxhash
 from corpus_pipeline import drop_near_duplicates
 from cratedig.llm import substring_dedup
 from cratedig.operators.components import connected_components
-from cratedig.llm.embedding_dedup import group_vectors
+from cratedig.llm.embedding_dedup import CapFilters, group_vectors
 from cratedig.llm.fm_index import FIRST_WORD, FMIndex
 from cratedig.llm.simhash import group_near_duplicates
 from cratedig.llm.substring_dedup import remove_repeats
@@ -102,6 +102,30 @@ def test_vectors_are_linked_by_cosine(spark):
     assert right >= 0.97 * len(want) and all(got[i] == want[i] for i in range(200, 206))
 
 
+def test_vectors_with_repeated_or_no_ids_are_linked_each(spark):
+    rows = [(1, [1.0, 0.0, 0.0]), (1, [0.0, 1.0, 0.0]), (2, [1.0, 0.01, 0.0]), (3, [0.0, 1.0, 0.01]), (0, [0.0, 1.0, 0.02]), (None, [1.0, 0.0, 0.0]), (None, None)]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>").selectExpr("*", "'x' id", "1 copies")
+    got = sorted((tuple(r) for r in group_vectors(table).collect()), key=str)
+    assert got == sorted([(1, 2, 1, True), (1, 2, 0, False), (2, 2, 1, False), (3, 2, 0, False), (0, 2, 0, True), (None, 2, 1, False), (None, 0, None, False)], key=str)
+    assert group_vectors(table.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("codewords", [141, 1013, 14_142])
+def test_pairs_at_the_limit_meet_in_a_filter_however_many_there_are(codewords):
+    """14,142 codewords a half are those of ten million vectors. The vectors lie nearly in one half of the space."""
+    draw, filters = np.random.default_rng(9), CapFilters(64, codewords)
+    a, side = draw.normal(size=(2, 1000, 64))
+    a[:, 32:] *= 0.1
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    side -= (side * a).sum(axis=1, keepdims=True) * a
+    b = 0.9 * a + np.sqrt(0.19) * side / np.linalg.norm(side, axis=1, keepdims=True)
+    met = 0
+    for start in range(0, 1000, min(1000, filters.rows)):
+        part = slice(start, start + min(1000, filters.rows))
+        met += len({row for row, _ in set(zip(*filters.decode(a[part]))) & set(zip(*filters.decode(b[part])))})
+    assert met >= 985
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(10, 60)] + [(5, 3), (3, 5), (7, 7)], "a bigint, b bigint")
     got = dict(connected_components(links, "a", "b").collect())
