@@ -4,7 +4,9 @@ E-mail addresses, phone, card, IP, account and social security numbers,
 credentials and names are found by pattern. Every distinct value gets one
 surrogate, drawn by a secret key, of the same kind and shape: digits stay
 digits, letters letters, a valid card number stays valid, a given name keeps its
-gender and script. The same value therefore reads the same wherever it occurs.
+gender and script. The same value therefore reads the same wherever it occurs,
+a number also when it is written with other separators. A name that a text holds
+in full is replaced in the whole text, also where one of its words stands alone.
 A draw that another value already has, or that is itself a value in the texts,
 is repeated, so different values stay different. Built-in functions only.
 """
@@ -37,6 +39,12 @@ _NATIONAL = (r"\((?:0\d{1,4}|\d{2,3})\)[ -]?\d{3,5}[ .-]?\d{3,4}(?![ .-]?\d)"
              r"|(?<!\d[ .-])(?:(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}(?![ .-]?\d)"
              r"|(?!\d\d[ /-]\d\d[ /-](?:19|20)\d\d(?!\d))(?=0(?:[ /-]?\d){8,11}(?![ /-]?\d))0\d{1,4}(?:[ /-]\d{2,8})+)")
 
+#: A word that may be part of a name.
+_CAPITALISED = rf"(?<![\p{{L}}\p{{N}}]){_SURNAME}(?![\p{{L}}\p{{N}}])"
+
+#: Country calling codes: one, two or three digits long.
+_COUNTRY = r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}"
+
 #: From this attempt on, surrogates grow, as a value with few letters and digits has few of its own length.
 _GROW_AT = 8
 
@@ -61,14 +69,28 @@ _HINTS = ("[0-9@=:]", r"\p{Lu}\p{Ll}+\.? \p{Lu}")
 
 def _units(found: Column) -> Column:
     """The parts of a found string: a credential apart from its label, the
-    words of a name apart; anything else is one part."""
+    words of a name apart; a phone or card number without its separators;
+    anything else is one part."""
     label = F.regexp_extract(found, f"^{_SECRET}", 0)
     name = found.rlike(f"^(?:{PATTERNS['name']})$")
     return (F.when(label != "", F.array(label, F.substr(found, F.length(label) + 1)))
             .when(name, F.split(found, r"(?<=[ .])|(?=[ .])"))
+            .when(_number(found), F.array(F.regexp_replace(found, "[^0-9+]", "")))
             .otherwise(F.array(found)))
 
 
+def _number(found: Column) -> Column:
+    """Whether a found string is a phone or card number, however written."""
+    return found.rlike(f"^(?:{PATTERNS['phone']}|{PATTERNS['card']})$")
+
+
+def _written_like(found: Column, digits: Column) -> Column:
+    """New digits in the places of the digits of a found string; more of them stand at its end."""
+    gaps = F.split(found, "[0-9]", -1)
+    plain = F.split(F.regexp_replace(digits, "[^0-9]", ""), "")
+    return F.array_join(F.zip_with(gaps, plain, lambda gap, digit: F.concat(F.coalesce(gap, F.lit("")), F.coalesce(digit, F.lit("")))), "")
+
+
 def _draws(value: Column, key: str, attempt: int) -> Column:
     """64 keyed numbers from 0 to 255 for a value."""
     digest = F.sha2(F.concat_ws("\n", F.lit(key), F.lit(str(attempt)), value), 512)
@@ -100,12 +122,11 @@ def _luhn(digits: Column) -> Column:
     return F.aggregate(F.transform(F.split(F.reverse(digits), ""), value), F.lit(0), lambda a, b: a + b) % 10
 
 
-def _surrogate(value: Column, key: str, attempt: int) -> Column:
+def _surrogate(value: Column, draws: Column, attempt: int) -> Column:
     """One draw of a replacement for a value (not a given name). Late attempts
     add digits to values of any length."""
-    draws = _draws(value, key, attempt)
     scrambled = _scramble(value, draws)
-    kept = F.regexp_extract(value, r"^(?:\+\d{1,3}(?=[ (-])|\(?0(?=\d{1,4}[) /-][\d /-]+$)|[A-Z]{2}(?=\d\d)|\d(?=[\d -]{15,18}$))", 0)  # country, trunk 0 or card issuer
+    kept = F.regexp_extract(value, rf"^(?:\+(?:{_COUNTRY})|0(?=\d{{8,11}}$)|[A-Z]{{2}}(?=\d\d)|\d(?=\d{{15}}$))", 0)  # country, trunk 0 or card issuer
     shaped = F.concat(kept, F.substr(scrambled, F.length(kept) + 1))
     plain = F.regexp_replace(shaped, "[^0-9]", "")
     check = (10 - _luhn(F.concat(F.left(plain, F.lit(15)), F.lit("0")))) % 10
@@ -141,9 +162,12 @@ def draw_surrogates(values: DataFrame, key: str) -> DataFrame:
     fixed = F.coalesce(F.element_at(given, F.col("unit")), F.when(
         F.col("unit").rlike(rf"^(?:{_SECRET}|{_TITLES}|[ .])$"), F.col("unit")))
     values = stage(values.select("unit", fixed.alias("surrogate")))
+    spread = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     done, waiting, attempt = values.where("surrogate is not null"), values.where("surrogate is null").select("unit"), 0
     while True:
-        drawn = waiting.withColumn("surrogate", _surrogate(F.col("unit"), key, attempt))
+        # A draw costs far more than its bytes suggest, so the values are spread by number; a generator keeps the digest from being repeated.
+        drawn = waiting.repartition(spread, "unit").select("unit", F.inline(F.array(F.struct(_draws(F.col("unit"), key, attempt).alias("draws")))))
+        drawn = stage(drawn.select("unit", _surrogate(F.col("unit"), F.col("draws"), attempt).alias("surrogate")))
         free = drawn.join(values.select(F.col("unit").alias("surrogate")), "surrogate", "left_anti")
         free = free.join(done.select("surrogate"), "surrogate", "left_anti") if attempt else free
         first = stage(free.groupBy("surrogate").agg(F.min("unit").alias("unit")).select("unit", "surrogate"))
@@ -156,25 +180,37 @@ def draw_surrogates(values: DataFrame, key: str) -> DataFrame:
 
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """`docs` with personal data in `text` replaced, and the number of places
-    in a column `n_replaced`.
+    found by pattern in a column `n_replaced`.
 
     Texts without any, null and empty texts stay as they are, with 0 places.
-    Results depend on the text and the key alone, so repeated rows and ids get
-    equal results; a column `n_replaced` is replaced."""
+    Repeated rows and ids get equal results. A surrogate depends on the value and
+    the key, and where two values draw the same one, on the other values of the
+    table too. A column `n_replaced` is replaced."""
     docs = docs.drop("n_replaced")
     private = F.coalesce((F.col(text).rlike(_HINTS[0]) | F.col(text).rlike(_HINTS[1])) & F.col(text).rlike(ANY), F.lit(False))
     clean = docs.where(~private).withColumn("n_replaced", F.lit(0))
     touched = docs.where(private).withColumn("_text_key", F.md5(F.col(text)))
     places = touched.select("_text_key", F.posexplode(F.regexp_extract_all(F.col(text), F.lit(ANY), F.lit(0))).alias("place", "found")).distinct()
-    units = stage(places.select("_text_key", "place", F.posexplode(_units(F.col("found"))).alias("part", "unit")))
-    surrogates = draw_surrogates(units.select("unit").distinct(), key)
+    units = stage(places.select("_text_key", "place", "found", F.posexplode(_units(F.col("found"))).alias("part", "unit")))
+    surrogates = stage(draw_surrogates(units.select("unit").distinct(), key))
+    known = units.join(surrogates, "unit").withColumn("surrogate", F.when(
+        _number(F.col("found")), _written_like(F.col("found"), F.col("surrogate"))).otherwise(F.col("surrogate")))
     whole = lambda *order: F.sort_array(F.collect_list(F.struct(*order, "surrogate"))).alias("s")
-    mapped = units.join(surrogates, "unit").groupBy("_text_key", "place").agg(whole("part"))
+    mapped = known.groupBy("_text_key", "place").agg(whole("part"))
     mapped = mapped.select("_text_key", "place", F.array_join("s.surrogate", "").alias("surrogate"))
     mapped = mapped.groupBy("_text_key").agg(whole("place")).select("_text_key", F.col("s.surrogate").alias("_new"))
+    part_of_name = F.col("found").rlike(f"^(?:{PATTERNS['name']})$") & F.col("unit").rlike(f"^{_SURNAME}$") & (F.col("unit") != F.col("surrogate"))
+    names = known.where(part_of_name).groupBy("_text_key").agg(F.map_from_entries(F.collect_set(F.struct("unit", "surrogate"))).alias("_names"))
+
+    def alone(piece: Column) -> Column:
+        """A piece of text between two places, with the names that stand alone in it replaced."""
+        words = F.transform(F.regexp_extract_all(piece, F.lit(_CAPITALISED), F.lit(0)), lambda w: F.coalesce(F.try_element_at("_names", w), w))
+        return F.array_join(F.zip_with(F.split(piece, _CAPITALISED, -1), words, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+
     between = F.split(F.col(text), ANY, -1)
+    between = F.when(F.col("_names").isNull(), between).otherwise(F.transform(between, alone))
     rebuilt = F.array_join(F.zip_with(between, "_new", lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    changed = touched.join(mapped, "_text_key").withColumn(text, rebuilt).withColumn("n_replaced", F.size("_new"))
+    changed = touched.join(mapped, "_text_key").join(names, "_text_key", "left").withColumn(text, rebuilt).withColumn("n_replaced", F.size("_new"))
     return clean.unionByName(changed.select(clean.columns))
 
 

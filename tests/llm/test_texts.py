@@ -117,6 +117,26 @@ def test_surrogates_of_values_with_few_letters_or_digits(spark):
     assert set(blank) <= set(got) and len(set(got)) == 12 and not set(full) & set(got)
 
 
+def test_a_person_is_replaced_in_the_whole_text(spark):
+    """Made-up people, named in full once and by one word later."""
+    texts = ["Mr. Weber called. Weber was angry, said Weber-Haus and Weberei.", "Weber is a town here.", "Anna Prado left. Anna and PRADO; Prado's (Prado)"]
+    got = [r.text for r in replace_personal_data(spark.createDataFrame(enumerate(texts), "i int, text string"), "key").orderBy("i").collect()]
+    name = re.fullmatch(r"Mr\. (\w+) called\. (\w+) was angry, said Weber-Haus and Weberei\.", got[0])
+    assert name and name[1] == name[2] != "Weber" and got[1] == texts[1]
+    name = re.fullmatch(r"(\w+) (\w+) left\. (\w+) and PRADO; (\w+)'s \((\w+)\)", got[2])
+    assert name and name[1] == name[3] != "Anna" and name[2] == name[4] == name[5] != "Prado"
+
+
+def test_a_number_gets_one_surrogate_however_it_is_written(spark):
+    """Made-up phone and card numbers."""
+    ways = ["+49 30 1234 5678", "+49-30-1234-5678", "+49 (30) 1234 5678", "4539 1488 0343 6467", "4539148803436467", "token = 12345678"]
+    docs = spark.createDataFrame([(i, f"see {w}.") for i, w in enumerate(ways)], "i int, text string")
+    got = [r.text for r in replace_personal_data(docs, "key").orderBy("i").collect()]
+    digits = [re.sub(r"\D", "", t) for t in got]
+    assert len(set(digits[:3])) == len(set(digits[3:5])) == 1 and digits[0].startswith("49") and digits[0] != "493012345678"
+    assert [re.sub(r"\d", "0", t) for t in got] == [re.sub(r"\d", "0", f"see {w}.") for w in ways]
+
+
 def test_names_in_any_alphabet_are_replaced(spark):
     """Made-up people, in texts that hold nothing else to replace."""
     names = ["Anna Šimková", "Mr. Łukasz", "Мария Ёлкина", "Peter Őry-Žák", "Señora Ñuñez"]
