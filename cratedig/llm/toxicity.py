@@ -7,6 +7,10 @@ sentence's words. A sentence without telling n-grams has the base rate p0, which
 counts once a document, so that long texts are not toxic by their length:
 1 - P = (1 - p0) * prod((1 - p_sentence) / (1 - p0)). The document labels train
 the sentence model through that formula, so it can say which sentences offend.
+
+Harmless sentences hold weakly telling words now and then, which would add up in
+a text of thousands of sentences. The evidence of a document, -log(1 - P), is
+therefore discounted by how much of it harmless texts of that length show.
 """
 
 from __future__ import annotations
@@ -32,6 +36,10 @@ _TELLING, _TIMES = 4, 4
 _DECAY = 0.05
 _STEPS = 400
 _KEPT_WORDS = 150_000
+#: Evidence fades once it is not above this many times what a harmless text of the length shows on average.
+_TIMES_CHANCE = 4
+#: Of texts with equal evidence the longer one ranks higher, by a difference too small to change a decision.
+_LONGER = 1e-8
 _RESULT = "struct<score: double, sentences: array<struct<start: int, end: int, score: double>>>"
 
 
@@ -59,11 +67,13 @@ class _WordScores(dict):
 
 @dataclass
 class ToxicityModel:
-    """Sentence model: a bias and the weights of hashed n-grams."""
+    """Sentence model: a bias, the weights of hashed n-grams and the evidence that
+    a harmless sentence shows on average."""
 
     bias: float
     weights: dict[int, float]
     flag_at: float = 0.3
+    chance: float = 0.0
 
     def __post_init__(self):
         self._words = _WordScores(self.weights)
@@ -79,6 +89,16 @@ class ToxicityModel:
             logit[at] += self._words[word]
         return 1 / (1 + np.exp(-logit))
 
+    def _evidence(self, found: np.ndarray) -> float:
+        """What the sentences add to the base rate."""
+        base = np.log1p(-1 / (1 + np.exp(-self.bias)))
+        return float(len(found) * base - np.log1p(-np.minimum(found, 1 - 1e-9)).sum())
+
+    def learn_chance(self, harmless: list[bytes]) -> None:
+        """Take the average evidence of a sentence from harmless texts."""
+        found = [self._sentences(text) for text in harmless]
+        self.chance = sum(map(self._evidence, found)) / max(1, sum(map(len, found)))
+
     def score(self, texts: pa.Array) -> pa.Array:
         out = []
         for text in texts.cast(pa.binary()).to_pylist():
@@ -86,8 +106,10 @@ class ToxicityModel:
                 self._words.clear()
             found = self._sentences(text) if text else np.zeros(0)
             base = np.log1p(-1 / (1 + np.exp(-self.bias)))
-            harmless = np.log1p(-np.minimum(found, 1 - 1e-9)) - base
-            score = float(-np.expm1(harmless.sum() + base)) if len(found) else 0.0
+            evidence = max(self._evidence(found), 0.0)
+            if evidence:
+                evidence *= np.exp(-_TIMES_CHANCE * self.chance * len(found) / evidence)
+            score = float(-np.expm1(base * (1 + _LONGER * np.log2(1 + len(found))) - evidence)) if len(found) else 0.0
             spans = []
             if score >= self.flag_at:
                 for m in _SENTENCE.finditer(text):
@@ -145,7 +167,9 @@ def fit(texts: list[bytes], toxic: np.ndarray, weight: np.ndarray) -> ToxicityMo
         moment, square = 0.9 * moment + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         move = 0.1 * moment / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         w, bias = np.maximum(w - move[:-1], 0), bias - move[-1]
-    return ToxicityModel(float(bias), {int(b): float(x) for b, x in zip(np.flatnonzero(telling), w) if x > 1e-3})
+    model = ToxicityModel(float(bias), {int(b): float(x) for b, x in zip(np.flatnonzero(telling), w) if x > 1e-3})
+    model.learn_chance([text for text, label in zip(texts, toxic) if not label])
+    return model
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic",

@@ -92,6 +92,23 @@ def test_long_clean_texts_are_not_toxic():
     assert abs(long - short) < 1e-6 and long < 0.3 < bad
 
 
+def test_weak_evidence_does_not_add_up_with_length():
+    """Made-up texts: one word is a little more frequent in toxic ones, an insult
+    tells them apart. A long text has the weak word as often as chance has it."""
+    draw = np.random.default_rng(7)
+    words = [b"kara", b"loso", b"mivi", b"neden", b"tupol"]
+
+    def text(n, weak, bad=False):
+        parts = [b" ".join(draw.choice(words, 5)) + b" zunek" * bool(draw.random() < weak) for _ in range(n)]
+        return b". ".join(parts + [b"you grobnik"] * int(bad))
+
+    toxic = np.arange(1200) % 4 == 0
+    model = fit([text(9, 0.03 if t else 0.002, t and i % 12 != 0) for i, t in enumerate(toxic)], toxic.astype(float), np.ones(1200))
+    assert model.chance > 0
+    long, short_bad, long_bad = (r["score"] for r in model.score(pa.array([text(5_000, 0.002), text(9, 0, True), text(300, 0.002, True)])).to_pylist())
+    assert long < 0.3 < min(short_bad, long_bad)
+
+
 def test_surrogates(spark):
     texts = ["Ask Frau Anna Weber or Mr. Weber at anna.w@corp.example, +49 30 1234 5678.", "Weber? anna.w@corp.example! 10.1.2.3 and 4539148803436467",
              'token = "0a1b2c3d4e5f6789"', "nothing private, version 4.0 of 2024", None, ""]
