@@ -37,7 +37,7 @@ _DECAY = 0.05
 _STEPS = 400
 _KEPT_WORDS = 150_000
 #: Evidence fades once it is not above this many times what a harmless text of the length shows on average.
-_TIMES_CHANCE = 4
+_TIMES_CHANCE = 5
 #: Of texts with equal evidence the longer one ranks higher, by a difference too small to change a decision.
 _LONGER = 1e-8
 _RESULT = "struct<score: double, sentences: array<struct<start: int, end: int, score: double>>>"
