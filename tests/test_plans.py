@@ -5,7 +5,7 @@ import inspect
 
 import pytest
 
-from cratedig.plans import catalog_jobs, corpus_jobs, lyrics_jobs, monitoring_jobs, quality_jobs
+from cratedig.plans import catalog_jobs, corpus_jobs, history_jobs, lyrics_jobs, monitoring_jobs, quality_jobs
 
 SKIP = {"run_quality_gate", "run_promotion"}
 JOBS = [
@@ -36,3 +36,12 @@ def test_pruned_scan(spark, sf001):
     assert "PushedFilters: [In(album_group, [album,compilation,single])" in plan
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "ReadSchema: struct<artist_id:string,album_group:string,id:string,name:string,album_type:string,release_date:string>" in scan
+
+
+def test_conforming_types_each_value_once(spark, sf001):
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        plan = _plan(history_jobs.conform_snapshot_records(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert 0 < plan.lower().replace("_", "").count("schemaofvariant(") < 20
