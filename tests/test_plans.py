@@ -45,3 +45,9 @@ def test_conforming_types_each_value_once(spark, sf001):
     finally:
         spark.conf.unset("spark.sql.debug.maxToStringFields")
     assert 0 < plan.lower().replace("_", "").count("schemaofvariant(") < 20
+
+
+def test_valid_pairs_skip_the_listing_of_failures(spark, sf001):
+    plan = _plan(quality_jobs.validate_corpus_records(spark, sf001)).splitlines()
+    listing = next(i for i, line in enumerate(plan) if "Generate explode(filter(concat(" in line)
+    assert any("Filter" in line for line in plan[listing + 1:listing + 4])
